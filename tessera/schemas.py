@@ -82,3 +82,27 @@ CONTROL_COLUMNS = ["catalog_name", "schema_name", "table_name", "last_processed_
 PRODUCTION_CATALOG = "retail"
 BRONZE_SCHEMA = "bronze"
 SILVER_SCHEMA = "silver"
+
+
+def struct_type(ddl: str):
+    """A ``StructType`` from ``"name type, ..."`` text, built without a running session.
+
+    Supports the types the tables use: string, int, bigint, boolean,
+    timestamp and decimal(p,s).
+    """
+    import re
+
+    from pyspark.sql import types as T
+
+    simple = {
+        "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+        "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
+    }
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
+        name, kind = part.strip().split(None, 1)
+        kind = kind.strip().lower()
+        decimal = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", kind)
+        dtype = T.DecimalType(int(decimal[1]), int(decimal[2])) if decimal else simple[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
