@@ -407,6 +407,12 @@ def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union_all(frames)
 
 
+def replay_batches_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold as batch-by-batch runs leave it, orders keeping dimension values of their load."""
+    return sales.build_gold_as_loaded(
+        valid_orders(spark, tables_dir), _products(spark, tables_dir), _customers(spark, tables_dir))
+
+
 # ------------------------------------------------------- incremental
 
 

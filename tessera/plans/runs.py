@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import incremental, layout
-from tessera.plans import jobs
+from tessera.operators import aggregate, incremental, layout
+from tessera.plans import ingest, jobs
 from tessera.plans.warehouse import Warehouse
 from tessera.schemas import CONTROL_COLUMNS, SILVER_ORDERS
-from tessera.session import work_dir
+from tessera.session import read_table, work_dir
+from tessera.streaming.orders import stream_orders_to_silver
 
 CUSTOMER_COLUMNS = [
     "customer_id", "customer_name", "first_name", "last_name", "email", "phone", "address",
@@ -144,3 +145,59 @@ def zorder_partitions(spark: SparkSession, tables_dir: str,
     wh, months = _after_increment(spark, tables_dir, "zorder")
     jobs.zorder_orders(wh, months, rows_per_file)
     return jobs.silver_orders(wh).where(F.col("year_month").isin(months)).select(*SILVER_ORDERS)
+
+
+def orders_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver orders after a file stream over bronze orders has consumed every row."""
+    wh = new_warehouse(spark, tables_dir, "orders-stream")
+    jobs.run_silver_customers(wh, refresh=True)
+    jobs.run_silver_products(wh, refresh=True)
+    stream_orders_to_silver(spark, wh, tables_dir, wh.path("_streams", "orders_to_silver"),
+                            file_pattern="raw_orders.parquet")
+    return jobs.silver_orders(wh).select(*SILVER_ORDERS)
+
+
+def refresh_all(wh: Warehouse, listing: DataFrame, clock=None) -> None:
+    """Load waiting landing files, then bring silver and gold up to date, in order.
+
+    A silver table that was never written is rebuilt from every batch;
+    afterwards each job only reads the batches after its watermark.  The
+    first failing job raises, and later jobs do not run.
+    """
+    for table in ("raw_customers", "raw_products", "raw_orders"):
+        ingest.load_files(wh, table, listing, clock)
+    fresh = {name: not wh.exists(name) for name in
+             (jobs.CUSTOMERS_TABLE, jobs.PRODUCTS_TABLE, jobs.ORDERS_TABLE)}
+    jobs.run_silver_customers(wh, refresh=fresh[jobs.CUSTOMERS_TABLE], clock=clock)
+    jobs.run_silver_products(wh, refresh=fresh[jobs.PRODUCTS_TABLE], clock=clock)
+    jobs.run_silver_orders(wh, refresh=fresh[jobs.ORDERS_TABLE], clock=clock)
+    jobs.run_gold(wh)
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit by year after loading the landing files and refreshing silver and gold."""
+    wh = new_warehouse(spark, tables_dir, "full-refresh")
+    refresh_all(wh, read_table(spark, tables_dir, "landing_files"))
+    return aggregate.profit_report(jobs.gold(wh), ["order_year"])
+
+
+def replay_batches(wh: Warehouse) -> None:
+    """Run the dimension, order and gold jobs batch after batch, oldest first.
+
+    Each run reads one more batch and moves its watermark, so orders are
+    enriched with the dimensions as they stood when their batch was loaded.
+    """
+    newest = max(incremental.latest_batch(wh.bronze(t)) or 0
+                 for t in ("raw_orders", "raw_products", "raw_customers"))
+    for b in range(0, newest + 1):
+        jobs.run_silver_customers(wh, end=str(b))
+        jobs.run_silver_products(wh, end=str(b))
+        jobs.run_silver_orders(wh, end=str(b))
+        jobs.run_gold(wh)
+
+
+def replay_batches_incremental_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold after replaying every batch through the jobs from an empty warehouse."""
+    wh = Warehouse(spark, work_dir(spark, "replay"), seed_dir=tables_dir, seed_control=False)
+    replay_batches(wh)
+    return jobs.gold(wh)

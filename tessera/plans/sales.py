@@ -7,7 +7,7 @@ and watermarks around them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregate, cleanse, dedupe, enrich, quality
@@ -139,6 +139,58 @@ def build_products(raw_products: DataFrame, clock: Clock = None) -> DataFrame:
     return current_per_key(product_rows(raw_products, clock), "product_id", compared)
 
 
+# ------------------------------------------------------ as of load time
+
+
+def dimension_versions(rows: DataFrame, key: str, compared: list[str]) -> DataFrame:
+    """Each key's value after every batch that delivered it, with the batch range it held.
+
+    One row per key and delivering batch (chosen within the batch like the
+    current row), valid from that batch up to, not including, the key's next
+    delivering batch (``valid_to`` NULL for the current version).
+    """
+    per_batch = dedupe.first_per_key(
+        rows.where(F.col(key).isNotNull()), [key, "source_batch_id"],
+        dedupe.newest_then_greatest(rows, "source_batch_id", compared))
+    nxt = F.lead("source_batch_id").over(Window.partitionBy(key).orderBy("source_batch_id"))
+    return per_batch.withColumns({"valid_from": F.col("source_batch_id"), "valid_to": nxt})
+
+
+def join_as_of(lines: DataFrame, versions: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Left-join the dimension version each line's batch saw, by key and batch range.
+
+    Version ranges of one key do not overlap, so no line is multiplied; the
+    equi-join on the key keeps the work per line bounded by that key's
+    number of versions.
+    """
+    side = versions.select(key, "valid_from", "valid_to", *columns).alias("d")
+    if enrich.fits_broadcast(side):
+        side = F.broadcast(side)
+    line = lines.alias("l")
+    cond = (
+        (F.col(f"l.{key}") == F.col(f"d.{key}"))
+        & (F.col("l.batch_id") >= F.col("d.valid_from"))
+        & (F.col("d.valid_to").isNull() | (F.col("l.batch_id") < F.col("d.valid_to")))
+    )
+    return line.join(side, cond, "left").select("l.*", *[F.col(f"d.{c}") for c in columns])
+
+
+def build_gold_as_loaded(valid: DataFrame, raw_products: DataFrame,
+                         raw_customers: DataFrame) -> DataFrame:
+    """Gold as batch-by-batch runs leave it: each order's newest valid line, enriched
+    with the dimensions as they stood after that line's batch."""
+    products = dimension_versions(
+        product_rows(raw_products), "product_id",
+        PRODUCT_DIMENSION[1:] + ["file_path", "ingestion_timestamp"])
+    customers = dimension_versions(
+        customer_rows(raw_customers), "customer_id",
+        CUSTOMER_DIMENSION[1:] + ["file_path", "ingestion_timestamp"])
+    lines = latest_order_lines(valid)
+    lines = join_as_of(lines, products, "product_id", ["category", "sub_category"])
+    lines = join_as_of(lines, customers, "customer_id", ["customer_name", "country"])
+    return build_gold(silver_order_rows(enrich.fill_unknown_members(lines, UNKNOWN_MEMBERS)))
+
+
 # ------------------------------------------------------------------ gold
 
 

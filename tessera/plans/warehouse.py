@@ -39,13 +39,15 @@ class Warehouse:
     """The tables of one deployment, rooted at ``root``.
 
     ``seed_dir`` holds the delivered bronze tables and the initial control
-    table (``{name}.parquet``); the jobs never modify it.
+    table (``{name}.parquet``); the jobs never modify it.  With
+    ``seed_control`` off, the warehouse starts with no watermarks.
     """
 
     spark: SparkSession
     root: str
     seed_dir: str | None = None
     key_buckets: int = DEFAULT_KEY_BUCKETS
+    seed_control: bool = True
 
     # ----------------------------------------------------------- helpers
 
@@ -107,7 +109,7 @@ class Warehouse:
         """The current control table of watermarks."""
         history = self._read(self.path("control", "pipeline_versions"))
         if history is None:
-            seed = self._seed("pipeline_versions")
+            seed = self._seed("pipeline_versions") if self.seed_control else None
             if seed is None:
                 return self.spark.createDataFrame(
                     [], "catalog_name string, schema_name string, table_name string, "
@@ -118,13 +120,16 @@ class Warehouse:
 
     def write_control(self, table: DataFrame) -> None:
         """Publish a new version of the control table."""
-        history = self._read(self.path("control", "pipeline_versions"))
-        version = 0 if history is None else history.agg(F.max("version")).first()[0] + 1
+        version = self.latest_version("control/pipeline_versions") + 1
         (table.select(*CONTROL_COLUMNS).coalesce(1).write.mode("overwrite")
          .parquet(self.path("control", "pipeline_versions", f"version={version}")))
 
     # ------------------------------------------------------- partitioned
 
+    def exists(self, name: str) -> bool:
+        """Whether table ``name`` has ever been written."""
+        return self._read(self.path(*name.split("/"))) is not None
+
     def read_partitioned(self, name: str, schema: StructType) -> DataFrame:
         """A partitioned table with its declared schema; empty when never written."""
         df = self._read(self.path(*name.split("/")), schema=schema)
