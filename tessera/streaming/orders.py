@@ -14,6 +14,8 @@ continues with the files it has not yet committed.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
@@ -25,15 +27,17 @@ from tessera.schemas import QUARANTINE_COLUMNS
 STREAM_QUARANTINE_TABLE = "silver/orders_quarantine_stream"
 
 
-def process_micro_batch(wh: Warehouse, rows: DataFrame, epoch: int, clock: Clock = None) -> None:
+def process_micro_batch(wh: Warehouse, rows: DataFrame, stream: str, epoch: int,
+                        clock: Clock = None) -> None:
     """Apply one micro-batch of bronze order rows to silver orders.
 
-    Quarantine rows are written under the micro-batch's epoch, so a replay
-    of the epoch replaces them instead of adding copies.
+    Quarantine rows are written under the stream's name and the micro-batch's
+    epoch, so a replay of the epoch replaces them instead of adding copies.
     """
     flagged = sales.flagged_orders(rows, clock).checkpoint(eager=True)
     quarantined = quality.quarantine_rows(flagged).select(*QUARANTINE_COLUMNS)
-    quarantined.write.mode("overwrite").parquet(wh.path(*STREAM_QUARANTINE_TABLE.split("/"), f"epoch={epoch}"))
+    target = wh.path(*STREAM_QUARANTINE_TABLE.split("/"), f"stream={stream}", f"epoch={epoch}")
+    quarantined.write.mode("overwrite").parquet(target)
     computed = jobs.order_rows_for_batches(flagged, jobs.silver_products(wh), jobs.silver_customers(wh))
     computed = computed.checkpoint(eager=True)
     if computed.isEmpty():
@@ -56,8 +60,9 @@ def stream_orders_to_silver(
 
     ``source`` is a folder of bronze order files, optionally narrowed to the
     files whose names match ``file_pattern``; the dimensions must already be
-    built in ``wh``.
+    built in ``wh``.  The stream is named after its checkpoint folder.
     """
+    name = os.path.basename(checkpoint.rstrip("/"))
     reader = spark.read
     stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
@@ -66,7 +71,7 @@ def stream_orders_to_silver(
     stream = stream.schema(reader.parquet(source).schema).parquet(source)
     query = (
         stream.writeStream
-        .foreachBatch(lambda df, epoch: process_micro_batch(wh, df, epoch, clock))
+        .foreachBatch(lambda df, epoch: process_micro_batch(wh, df, name, epoch, clock))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -78,7 +83,7 @@ def stream_orders_to_silver(
 
 
 def stream_quarantine(wh: Warehouse) -> DataFrame:
-    """Quarantine rows written by the stream, over all epochs."""
+    """Quarantine rows written by the order streams, over all epochs."""
     df = wh._read(wh.path(*STREAM_QUARANTINE_TABLE.split("/")))
     if df is None:
         return wh.spark.createDataFrame([], jobs.QUARANTINE_SCHEMA)
