@@ -7,7 +7,6 @@ holds a third of all rows is split over many tasks instead of one.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,28 +20,30 @@ ZORDER_BITS = 21
 PREFIX_BYTES = 5
 
 
-def files_per_partition(df: DataFrame, partition: str, rows_per_file: int) -> dict:
-    """How many files each partition value needs for about ``rows_per_file`` rows each."""
-    counts = df.groupBy(partition).count().collect()
-    return {r[0]: max(1, math.ceil(r[1] / rows_per_file)) for r in counts}
+def _with_file_slots(df: DataFrame, partitions: list[str], key: str,
+                     rows_per_file: int) -> tuple[DataFrame, int]:
+    """Add ``__files`` (files its partition needs) and ``__slot`` (the row's file) columns.
 
-
-def _file_slot(partition: str, files: dict, key: Column) -> Column:
-    """A slot in ``[0, files[value])`` per row, spreading rows evenly over the files."""
-    n = F.lit(1)
-    for value, count in files.items():
-        n = F.when(F.col(partition) == F.lit(value), F.lit(count)).otherwise(n)
-    return F.pmod(F.xxhash64(key), n)
+    The per-partition counts are one small aggregate, broadcast back; the
+    total file count is the one number brought to the driver.
+    """
+    counts = df.groupBy(*partitions).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int")
+        .alias("__files"))
+    total = counts.agg(F.sum("__files")).first()[0] or 0
+    slotted = df.join(F.broadcast(counts), partitions, "inner").withColumn(
+        "__slot", F.pmod(F.xxhash64(F.col(key)), F.col("__files")))
+    return slotted, int(total)
 
 
-def compacted(df: DataFrame, partition: str, key: str,
+def compacted(df: DataFrame, partitions: list[str], key: str,
               rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
-    """``df`` laid out so each partition value is written as few files near the target size."""
-    files = files_per_partition(df, partition, rows_per_file)
-    slots = sum(files.values())
-    if not slots:
+    """``df`` laid out so each partition is written as few files near the target size."""
+    slotted, total = _with_file_slots(df, partitions, key, rows_per_file)
+    if not total:
         return df
-    return df.repartition(slots, F.col(partition), _file_slot(partition, files, F.col(key)))
+    cols = [F.col(c) for c in partitions]
+    return slotted.repartition(total, *cols, F.col("__slot")).select(*df.columns)
 
 
 def ordered_prefix(text: Column) -> Column:
@@ -69,15 +70,14 @@ def zorder_value(columns: list[str], bits: int = ZORDER_BITS) -> Column:
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
-def zordered(df: DataFrame, partition: str, columns: list[str],
+def zordered(df: DataFrame, partitions: list[str], key: str, columns: list[str],
              rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
-    """``df`` range-partitioned and sorted by partition value, then Z-order value."""
-    files = files_per_partition(df, partition, rows_per_file)
-    slots = max(1, sum(files.values()))
+    """``df`` range-partitioned and sorted by partition values, then Z-order value."""
+    _, total = _with_file_slots(df, partitions, key, rows_per_file)
     z = "__zorder"
     clustered = (
         df.withColumn(z, zorder_value(columns))
-        .repartitionByRange(slots, F.col(partition), F.col(z))
-        .sortWithinPartitions(partition, z)
+        .repartitionByRange(max(1, total), *[F.col(c) for c in partitions], F.col(z))
+        .sortWithinPartitions(*partitions, z)
     )
     return clustered.drop(z)

@@ -58,11 +58,15 @@ PRODUCTS_SCHEMA = struct_type(
     "ingestion_timestamp timestamp, processing_timestamp timestamp, source_batch_id bigint, "
     "key_bucket int")
 # Silver orders also store the row ID of the line they came from, which
-# decides between two lines of one order in the same batch.
+# decides between two lines of one order in the same batch, and are
+# partitioned by month and then by a hash bucket of the order ID.
+ORDER_BUCKET = "order_bucket"
+ORDER_PARTITIONS = ["year_month", ORDER_BUCKET]
 ORDERS_SCHEMA = struct_type(
     "order_id string, order_date timestamp, order_year int, year_month string, "
     "category string, sub_category string, customer_name string, country string, "
-    "profit decimal(10,2), source_batch_id bigint, source_row_id int")
+    "profit decimal(10,2), source_batch_id bigint, source_row_id int, order_bucket int")
+ORDER_ROW_COLUMNS = [c for c in ORDERS_SCHEMA.fieldNames() if c != ORDER_BUCKET]
 QUARANTINE_SCHEMA = struct_type(
     "row_id int, quarantine_reason string, severity_level string, file_path string, "
     "ingestion_timestamp timestamp, processing_timestamp timestamp, batch_id bigint")
@@ -202,7 +206,7 @@ def order_rows_for_batches(flagged: DataFrame, products: DataFrame,
     lines = sales.enrich_lines(sales.latest_order_lines(valid), products, customers)
     return lines.withColumns({
         "source_batch_id": F.col("batch_id"), "source_row_id": F.col("row_id"),
-    }).select(*ORDERS_SCHEMA.fieldNames())
+    }).select(*ORDER_ROW_COLUMNS)
 
 
 def _stored_wins(t: str, s: str) -> Column:
@@ -214,28 +218,39 @@ def _stored_wins(t: str, s: str) -> Column:
     return (tb > sb) | ((tb == sb) & lower_row)
 
 
-def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
-    """Upsert one row per order into silver orders, rewriting only the touched months.
+def _partition_key(columns: list[str]) -> Column:
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in columns])
+
 
-    A month is touched when it receives a row or loses one whose order moves
-    to another month; a month left without rows is emptied.  The gold groups
-    of replaced and new rows are logged for ``run_gold``.  Returns the months.
+def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
+    """Upsert one row per order into silver orders, rewriting only touched partitions.
+
+    Silver orders are partitioned by month, then by a hash bucket of the order
+    ID.  A (month, bucket) partition is touched when it receives a row or
+    loses one whose order moves to another month; one left without rows is
+    emptied.  A late order therefore rewrites one bucket of its month, not
+    the month.  The gold groups of replaced and new rows are logged for
+    ``run_gold``.  Returns the touched months.
     """
+    source = source.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets))
+    buckets = _distinct_values(source, ORDER_BUCKET)
     target = silver_orders(wh)
     keys = _keys_side(source, ["order_id"])
-    stored = target.select("order_id", "year_month", "source_batch_id", "source_row_id") \
-        .join(keys, "order_id", "left_semi")
+    stored = (target.where(F.col(ORDER_BUCKET).isin(buckets))
+              .select("order_id", *ORDER_PARTITIONS, "source_batch_id", "source_row_id")
+              .join(keys, "order_id", "left_semi"))
     t, s = stored.alias("t"), source.alias("s")
     stale = t.join(s, F.col("t.order_id") == F.col("s.order_id")).where(_stored_wins("t.", "s.")) \
         .select(F.col("s.order_id").alias("order_id"))
     accepted = source.join(stale, "order_id", "left_anti")
     accepted = accepted.checkpoint(eager=True)
     moving = stored.join(accepted.select("order_id"), "order_id", "left_semi")
-    touched = sorted(set(_distinct_values(accepted, "year_month"))
-                     | set(_distinct_values(moving, "year_month")))
+    pairs = accepted.select(*ORDER_PARTITIONS).union(moving.select(*ORDER_PARTITIONS)).distinct()
+    touched = sorted(tuple(r) for r in pairs.collect())
     if not touched:
         return []
-    in_touched = target.where(F.col("year_month").isin(touched))
+    in_touched = target.where(_partition_key(ORDER_PARTITIONS).isin(
+        [f"{m}|{b}" for m, b in touched]))
     accepted_keys = _keys_side(accepted, ["order_id"])
     before = in_touched.join(accepted_keys, "order_id", "left_semi").select(*GOLD_GRAIN)
     merged = upsert.upsert(in_touched, accepted, ["order_id"])
@@ -245,8 +260,8 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     version = wh.latest_version(CHANGES_TABLE) + 1
     changed = before.unionByName(accepted.select(*GOLD_GRAIN)).distinct()
     wh.append_version(CHANGES_TABLE, changed, version)
-    wh.replace_partitions(ORDERS_TABLE, merged, "year_month", touched)
-    return touched
+    wh.replace_partitions(ORDERS_TABLE, merged, ORDER_PARTITIONS, touched)
+    return sorted({m for m, _ in touched})
 
 
 def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False,
@@ -299,8 +314,9 @@ def run_gold(wh: Warehouse) -> RunResult:
         groups = groups.checkpoint(eager=True)
         years = sorted(_distinct_values(groups, "order_year"))
         side = F.broadcast(groups) if fits_broadcast(groups) else groups
-        recomputed = sales.build_gold(
-            silver.where(F.col("order_year").isin(years)).join(side, GOLD_GRAIN, "left_semi"))
+        # Month partitions of other years are pruned before the scan.
+        in_years = F.substring("year_month", 1, 4).isin([str(y) for y in years])
+        recomputed = sales.build_gold(silver.where(in_years).join(side, GOLD_GRAIN, "left_semi"))
         kept = gold(wh).where(F.col("order_year").isin(years)).join(side, GOLD_GRAIN, "left_anti")
         wh.replace_partitions(GOLD_TABLE, kept.unionByName(recomputed), "order_year", years)
     _advance(wh, GOLD_SOURCE, latest, schema=SILVER_SCHEMA)
@@ -313,14 +329,21 @@ def run_gold(wh: Warehouse) -> RunResult:
 CLUSTER_COLUMNS = ["category", "sub_category", "customer_name"]
 
 
+def _order_partitions_of(wh: Warehouse, months: list[str]) -> tuple[DataFrame, list[tuple]]:
+    rows = silver_orders(wh).where(F.col("year_month").isin(months))
+    pairs = sorted(tuple(r) for r in rows.select(*ORDER_PARTITIONS).distinct().collect())
+    return rows, pairs
+
+
 def compact_orders(wh: Warehouse, months: list[str],
                    rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE) -> None:
     """Rewrite the given months of silver orders as few files near the target size."""
     if not months:
         return
-    rows = silver_orders(wh).where(F.col("year_month").isin(months))
-    wh.replace_partitions(ORDERS_TABLE, layout.compacted(rows, "year_month", "order_id", rows_per_file),
-                          "year_month", months, max_records_per_file=rows_per_file)
+    rows, pairs = _order_partitions_of(wh, months)
+    laid_out = layout.compacted(rows, ORDER_PARTITIONS, "order_id", rows_per_file)
+    wh.replace_partitions(ORDERS_TABLE, laid_out, ORDER_PARTITIONS, pairs,
+                          max_records_per_file=rows_per_file)
 
 
 def zorder_orders(wh: Warehouse, months: list[str],
@@ -328,6 +351,7 @@ def zorder_orders(wh: Warehouse, months: list[str],
     """Cluster the given months of silver orders on category, sub-category and customer."""
     if not months:
         return
-    rows = silver_orders(wh).where(F.col("year_month").isin(months))
-    wh.replace_partitions(ORDERS_TABLE, layout.zordered(rows, "year_month", CLUSTER_COLUMNS, rows_per_file),
-                          "year_month", months, max_records_per_file=rows_per_file)
+    rows, pairs = _order_partitions_of(wh, months)
+    laid_out = layout.zordered(rows, ORDER_PARTITIONS, "order_id", CLUSTER_COLUMNS, rows_per_file)
+    wh.replace_partitions(ORDERS_TABLE, laid_out, ORDER_PARTITIONS, pairs,
+                          max_records_per_file=rows_per_file)

@@ -5,8 +5,8 @@ All tables are plain Parquet folders below one root on shared storage.
 * Bronze tables are the delivered tables plus the batches appended by the
   ingestion jobs, one ``batch_id=N`` folder per load.
 * Silver dimensions are partitioned by a hash bucket of their key, silver
-  orders by ``year_month``, quarantine by ``batch_id`` and gold by
-  ``order_year``.  An upsert rewrites only the partitions it touches with
+  orders by ``year_month`` and then a hash bucket of the order ID,
+  quarantine by ``batch_id`` and gold by ``order_year``.  An upsert rewrites only the partitions it touches with
   dynamic partition overwrite; other partitions keep their files.
 * The control table of watermarks and the log of silver-order changes are
   small append-only histories: each write adds a new ``version=N`` folder.
@@ -31,7 +31,11 @@ from pyspark.sql.types import StructType
 from tessera.schemas import CONTROL_COLUMNS
 from tessera.session import checkpoint_root, read_table
 
+# Hash buckets of dimension keys, and of order IDs within a month of silver
+# orders.  An upsert rewrites only the buckets it touches, so larger tables
+# want more buckets; the count is fixed when a table is first written.
 DEFAULT_KEY_BUCKETS = 16
+DEFAULT_ORDER_BUCKETS = 8
 
 
 @dataclass
@@ -47,6 +51,7 @@ class Warehouse:
     root: str
     seed_dir: str | None = None
     key_buckets: int = DEFAULT_KEY_BUCKETS
+    order_buckets: int = DEFAULT_ORDER_BUCKETS
     seed_control: bool = True
 
     # ----------------------------------------------------------- helpers
@@ -137,30 +142,35 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition: str,
+    def replace_partitions(self, name: str, rows: DataFrame, partition: str | list[str],
                            touched: list, max_records_per_file: int = 0) -> None:
         """Make ``rows`` the whole content of the ``touched`` partitions of table ``name``.
 
+        ``partition`` names the partition column (or columns, outermost first);
+        ``touched`` lists partition values (tuples for several columns).
         ``rows`` may be computed from the partitions it replaces: it is
         checkpointed first.  A touched partition without rows is emptied.
         Partitions not in ``touched`` keep their files.
         """
-        touched = list(dict.fromkeys(touched))
-        if not touched:
+        columns = [partition] if isinstance(partition, str) else list(partition)
+        wanted = [v if isinstance(v, tuple) else (v,) for v in touched]
+        wanted = list(dict.fromkeys(wanted))
+        if not wanted:
             return
         checkpoint_root(self.spark)
         fixed = rows.checkpoint(eager=True)
-        present = {r[0] for r in fixed.select(partition).distinct().collect()}
+        present = {tuple(r) for r in fixed.select(*columns).distinct().collect()}
         path = self.path(*name.split("/"))
-        empty_schema = StructType([f for f in fixed.schema.fields if f.name != partition])
-        for value in touched:
-            if value not in present:
+        empty_schema = StructType([f for f in fixed.schema.fields if f.name not in columns])
+        for values in wanted:
+            if values not in present:
+                folder = "/".join(f"{c}={v}" for c, v in zip(columns, values))
                 (self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
-                 .parquet(f"{path}/{partition}={value}"))
+                 .parquet(f"{path}/{folder}"))
         if present:
             (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("maxRecordsPerFile", max_records_per_file)
-             .partitionBy(partition).parquet(path))
+             .partitionBy(*columns).parquet(path))
 
     def append_version(self, name: str, rows: DataFrame, version: int) -> None:
         """Add version ``version`` to an append-only history table."""
