@@ -277,7 +277,7 @@ def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False
     flagged = sales.flagged_orders(batch, clock).checkpoint(eager=True)
     batches = _distinct_values(flagged, "batch_id")
     quarantined = quality.quarantine_rows(flagged).select(*QUARANTINE_COLUMNS)
-    wh.replace_partitions(QUARANTINE_TABLE, quarantined, "batch_id", batches)
+    wh.replace_partitions(QUARANTINE_TABLE, quarantined, "batch_id", batches, reads_target=False)
     computed = order_rows_for_batches(flagged, silver_products(wh), silver_customers(wh))
     computed = computed.checkpoint(eager=True)
     quality.require_not_null(computed, SILVER_ORDER_REQUIRED, "silver orders")
@@ -308,7 +308,7 @@ def run_gold(wh: Warehouse) -> RunResult:
         fresh = sales.build_gold(silver)
         years = sorted(set(_distinct_values(fresh, "order_year"))
                        | set(_distinct_values(gold(wh), "order_year")))
-        wh.replace_partitions(GOLD_TABLE, fresh, "order_year", years)
+        wh.replace_partitions(GOLD_TABLE, fresh, "order_year", years, reads_target=False)
     else:
         groups = wh.read_versions(CHANGES_TABLE, CHANGES_SCHEMA, after=mark).distinct()
         groups = groups.checkpoint(eager=True)

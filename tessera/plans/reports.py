@@ -413,6 +413,36 @@ def replay_batches_incremental(spark: SparkSession, tables_dir: str) -> DataFram
         valid_orders(spark, tables_dir), _products(spark, tables_dir), _customers(spark, tables_dir))
 
 
+# Lateness bands of an order line: days from its order date to its load.
+LATENESS_BANDS = [(30, "0-30 days"), (90, "31-90 days"), (365, "91-365 days")]
+LATEST_BAND = "over 365 days"
+
+
+def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load batch and lateness band: valid lines and their profit.
+
+    Lateness is the number of whole days from a line's order date to the
+    time its file was loaded; late lines land in old month partitions.
+    """
+    lines = valid_orders(spark, tables_dir)
+    days = F.datediff(parse.utc_day("ingestion_timestamp"), parse.utc_day("order_date"))
+    band = F.lit(LATEST_BAND)
+    for limit, name in reversed(LATENESS_BANDS):
+        band = F.when(days <= limit, F.lit(name)).otherwise(band)
+    return lines.withColumn("lateness_band", band).groupBy("batch_id", "lateness_band").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("profit").cast(TOTAL).alias("profit"),
+    )
+
+
+def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each customer key held, with the load batches it was current for."""
+    versions = sales.dimension_versions(
+        sales.customer_rows(_customers(spark, tables_dir)), "customer_id",
+        CUSTOMER_DIMENSION[1:] + ["file_path", "ingestion_timestamp"])
+    return versions.select("customer_id", "valid_from", "valid_to", *CUSTOMER_DIMENSION[1:])
+
+
 # ------------------------------------------------------- incremental
 
 

@@ -436,3 +436,34 @@ UNION ALL
 SELECT 'raw_customers', key_value, batch_id, count(*), sum(n)
 FROM c GROUP BY key_value, batch_id HAVING count(*) > 1
 """
+
+LATE_ORDER_LINES_SQL = "WITH " + _ORDER_CTES + """,
+banded AS (
+  SELECT batch_id, profit,
+    CASE WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 30 THEN '0-30 days'
+         WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 90 THEN '31-90 days'
+         WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 365 THEN '91-365 days'
+         ELSE 'over 365 days' END AS lateness_band
+  FROM valid
+)
+SELECT batch_id, lateness_band, count(*) AS lines, CAST(sum(profit) AS DECIMAL(20,2)) AS profit
+FROM banded GROUP BY batch_id, lateness_band
+"""
+
+CUSTOMER_VERSIONS_SQL = "WITH " + _DIMENSION_CTES + """,
+per_batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, source_batch_id ORDER BY
+      customer_name DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+      email DESC NULLS LAST, phone DESC NULLS LAST, address DESC NULLS LAST, segment DESC NULLS LAST,
+      country DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST,
+      postal_code DESC NULLS LAST, region DESC NULLS LAST, file_path DESC NULLS LAST,
+      ingestion_timestamp DESC NULLS LAST) AS rn
+    FROM cust_rows WHERE customer_id IS NOT NULL) WHERE rn = 1
+)
+SELECT customer_id, source_batch_id AS valid_from,
+  lead(source_batch_id) OVER (PARTITION BY customer_id ORDER BY source_batch_id) AS valid_to,
+  customer_name, first_name, last_name, email, phone, address, segment, country, city, state,
+  postal_code, region
+FROM per_batch
+"""

@@ -20,7 +20,7 @@ a job survive the loss of executors without recomputing from the start.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -34,6 +34,9 @@ from tessera.session import checkpoint_root, read_table
 # Hash buckets of dimension keys, and of order IDs within a month of silver
 # orders.  An upsert rewrites only the buckets it touches, so larger tables
 # want more buckets; the count is fixed when a table is first written.
+CONTROL_SCHEMA = ("catalog_name string, schema_name string, table_name string, "
+                  "last_processed_ver_num int")
+
 DEFAULT_KEY_BUCKETS = 16
 DEFAULT_ORDER_BUCKETS = 8
 
@@ -53,6 +56,8 @@ class Warehouse:
     key_buckets: int = DEFAULT_KEY_BUCKETS
     order_buckets: int = DEFAULT_ORDER_BUCKETS
     seed_control: bool = True
+    _control_rows: list | None = field(default=None, init=False, repr=False)
+    _control_version: int | None = field(default=None, init=False, repr=False)
 
     # ----------------------------------------------------------- helpers
 
@@ -111,23 +116,32 @@ class Warehouse:
     # ----------------------------------------------------------- control
 
     def control(self) -> DataFrame:
-        """The current control table of watermarks."""
-        history = self._read(self.path("control", "pipeline_versions"))
-        if history is None:
-            seed = self._seed("pipeline_versions") if self.seed_control else None
-            if seed is None:
-                return self.spark.createDataFrame(
-                    [], "catalog_name string, schema_name string, table_name string, "
-                        "last_processed_ver_num int")
-            return seed.select(*CONTROL_COLUMNS)
-        latest = history.agg(F.max("version")).first()[0]
-        return history.where(F.col("version") == latest).select(*CONTROL_COLUMNS)
+        """The current control table of watermarks.
+
+        The table holds one small row per processed table, so its current
+        version is kept on the driver after the first read.
+        """
+        if self._control_rows is None:
+            history = self._read(self.path("control", "pipeline_versions"))
+            if history is None:
+                seed = self._seed("pipeline_versions") if self.seed_control else None
+                rows = [] if seed is None else seed.select(*CONTROL_COLUMNS).collect()
+                self._control_version = -1
+            else:
+                self._control_version = history.agg(F.max("version")).first()[0]
+                rows = history.where(F.col("version") == self._control_version) \
+                    .select(*CONTROL_COLUMNS).collect()
+            self._control_rows = [tuple(r) for r in rows]
+        return self.spark.createDataFrame(self._control_rows, CONTROL_SCHEMA)
 
     def write_control(self, table: DataFrame) -> None:
         """Publish a new version of the control table."""
-        version = self.latest_version("control/pipeline_versions") + 1
-        (table.select(*CONTROL_COLUMNS).coalesce(1).write.mode("overwrite")
+        self.control()
+        rows = [tuple(r) for r in table.select(*CONTROL_COLUMNS).collect()]
+        version = (self._control_version if self._control_version is not None else -1) + 1
+        (self.spark.createDataFrame(rows, CONTROL_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(self.path("control", "pipeline_versions", f"version={version}")))
+        self._control_rows, self._control_version = rows, version
 
     # ------------------------------------------------------- partitioned
 
@@ -143,13 +157,15 @@ class Warehouse:
         return df.select(*schema.fieldNames())
 
     def replace_partitions(self, name: str, rows: DataFrame, partition: str | list[str],
-                           touched: list, max_records_per_file: int = 0) -> None:
+                           touched: list, max_records_per_file: int = 0,
+                           reads_target: bool = True) -> None:
         """Make ``rows`` the whole content of the ``touched`` partitions of table ``name``.
 
         ``partition`` names the partition column (or columns, outermost first);
         ``touched`` lists partition values (tuples for several columns).
-        ``rows`` may be computed from the partitions it replaces: it is
-        checkpointed first.  A touched partition without rows is emptied.
+        ``rows`` may be computed from the partitions it replaces
+        (``reads_target``): it is then checkpointed first.  A touched partition
+        without rows is emptied.
         Partitions not in ``touched`` keep their files.
         """
         columns = [partition] if isinstance(partition, str) else list(partition)
@@ -157,8 +173,11 @@ class Warehouse:
         wanted = list(dict.fromkeys(wanted))
         if not wanted:
             return
-        checkpoint_root(self.spark)
-        fixed = rows.checkpoint(eager=True)
+        if reads_target:
+            checkpoint_root(self.spark)
+            fixed = rows.checkpoint(eager=True)
+        else:
+            fixed = rows
         present = {tuple(r) for r in fixed.select(*columns).distinct().collect()}
         path = self.path(*name.split("/"))
         empty_schema = StructType([f for f in fixed.schema.fields if f.name not in columns])

@@ -203,3 +203,38 @@ def test_bronze_load_appends_once_and_evolves_schema(spark):
     again = ingest.load_files(wh, "raw_orders", later)
     assert {r["row_id"] for r in again.collect()} == {"3", "4"}
     assert wh.bronze("raw_orders").where(F.col("gift_wrap").isNull()).count() == 4
+
+
+def test_fixed_schema_load_rescues_unknown_fields(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    seed = _bronze_seed(spark, root)
+    wh = Warehouse(spark, os.path.join(root, "wh"), seed_dir=seed)
+    listing = _listing(spark, [("/l/orders/a.json", ARRAY_FILE)])
+    rows = ingest.load_files(wh, "raw_orders", listing, evolve=False)
+    assert "gift_wrap" not in rows.columns
+    rescued = {r["row_id"]: r["rescued_data"] for r in rows.collect()}
+    assert json.loads(rescued["1"]) == {"Gift Wrap": True}
+    assert rescued["2"] is None
+
+
+def test_landing_stream_loads_each_file_once(spark):
+    from tessera.streaming.landing import stream_landing_to_bronze
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    seed = _bronze_seed(spark, root)
+    folder = os.path.join(root, "landing", "orders")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "wb") as f:
+        f.write(ARRAY_FILE)
+    wh = Warehouse(spark, os.path.join(root, "wh"), seed_dir=seed)
+    checkpoint = os.path.join(root, "checkpoint")
+    stream_landing_to_bronze(spark, wh, "raw_orders", folder, checkpoint)
+    assert wh.bronze("raw_orders").count() == 3
+    # A restart with no new files appends nothing; a new file is loaded once.
+    stream_landing_to_bronze(spark, wh, "raw_orders", folder, checkpoint)
+    assert wh.bronze("raw_orders").count() == 3
+    with open(os.path.join(folder, "b.json"), "wb") as f:
+        f.write(LINES_FILE)
+    stream_landing_to_bronze(spark, wh, "raw_orders", folder, checkpoint)
+    ids = sorted(r["row_id"] for r in wh.bronze("raw_orders").collect())
+    assert ids == ["1", "2", "3", "4", "9"]

@@ -42,6 +42,8 @@ CASES = [
     ("bronze_duplicate_rows", reports_sql.BRONZE_DUPLICATE_ROWS_SQL, None),
     ("file_load_audit", reports_sql.FILE_LOAD_AUDIT_SQL, None),
     ("dimension_key_conflicts", reports_sql.DIMENSION_KEY_CONFLICTS_SQL, None),
+    ("late_order_lines", reports_sql.LATE_ORDER_LINES_SQL, None),
+    ("customer_versions", reports_sql.CUSTOMER_VERSIONS_SQL, None),
 ]
 
 CUSTOMER_COLUMNS = [
