@@ -94,3 +94,17 @@ def require_not_null(df: DataFrame, columns: list[str], table: str) -> None:
     bad = {c: counts[c] for c in columns if counts[c]}
     if bad:
         raise ValueError(f"refusing to write {table}: NULL in required columns {bad}")
+
+
+def conform_to_schema(df: DataFrame, schema, generated: dict[str, Column] | None = None) -> DataFrame:
+    """Exactly the target's columns, in its order and types; generated columns computed.
+
+    ``schema`` is a ``StructType``; ``generated`` maps column names to the
+    expressions that compute them (e.g. a month from a date), replacing any
+    delivered value.  Columns outside the schema are dropped.
+    """
+    generated = generated or {}
+    return df.select(*[
+        (generated[f.name] if f.name in generated else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.enrich import fits_broadcast
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Every source row plus every target row whose key is not in the source.
@@ -50,9 +52,13 @@ def affected_partitions(
     One row per partition value that holds a source row or a target row whose
     key is in the source; ``incoming`` counts source rows there and
     ``leaving`` counts target rows there whose key arrives in another
-    partition.  Only the key and partition columns of the target are read.
+    partition.  Only the key and partition columns of the target are read,
+    and the source side is broadcast when its row count allows, so the large
+    target is scanned without a shuffle.
     """
     src = source.select(F.col(key), F.col(partition).alias("__new_part"))
+    if fits_broadcast(src):
+        src = F.broadcast(src)
     moved = (
         target.select(key, partition)
         .join(src, key, "inner")

@@ -66,7 +66,7 @@ ORDERS_SCHEMA = struct_type(
     "order_id string, order_date timestamp, order_year int, year_month string, "
     "category string, sub_category string, customer_name string, country string, "
     "profit decimal(10,2), source_batch_id bigint, source_row_id int, order_bucket int")
-ORDER_ROW_COLUMNS = [c for c in ORDERS_SCHEMA.fieldNames() if c != ORDER_BUCKET]
+ORDER_ROWS_SCHEMA = StructType([f for f in ORDERS_SCHEMA.fields if f.name != ORDER_BUCKET])
 QUARANTINE_SCHEMA = struct_type(
     "row_id int, quarantine_reason string, severity_level string, file_path string, "
     "ingestion_timestamp timestamp, processing_timestamp timestamp, batch_id bigint")
@@ -204,9 +204,9 @@ def order_rows_for_batches(flagged: DataFrame, products: DataFrame,
     """Silver order rows (with ``source_row_id``) from flagged lines of some batches."""
     valid = quality.valid_rows(flagged).select(*sales.VALID_ORDER_COLUMNS)
     lines = sales.enrich_lines(sales.latest_order_lines(valid), products, customers)
-    return lines.withColumns({
+    return quality.conform_to_schema(lines, ORDER_ROWS_SCHEMA, {
         "source_batch_id": F.col("batch_id"), "source_row_id": F.col("row_id"),
-    }).select(*ORDER_ROW_COLUMNS)
+    })
 
 
 def _stored_wins(t: str, s: str) -> Column:
