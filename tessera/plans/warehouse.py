@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.schemas import CONTROL_COLUMNS
+from tessera.schemas import CONTROL_COLUMNS, bronze_ddl
 from tessera.session import checkpoint_root, read_table
 
 # Hash buckets of dimension keys, and of order IDs within a month of silver
@@ -92,7 +92,7 @@ class Warehouse:
         """
         parts = [df for df in (self._seed(table), self.appended_bronze(table)) if df is not None]
         if not parts:
-            raise ValueError(f"bronze table {table} has no rows")
+            return self.spark.createDataFrame([], bronze_ddl(table))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def appended_bronze(self, table: str) -> DataFrame | None:

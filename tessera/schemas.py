@@ -28,6 +28,15 @@ BRONZE_PRODUCTS = PRODUCT_COLUMNS + LINEAGE_COLUMNS + ["rescued_data", BATCH_COL
 BRONZE_CUSTOMERS = CUSTOMER_COLUMNS + LINEAGE_COLUMNS + [BATCH_COLUMN]
 
 BRONZE_TABLES = ["raw_orders", "raw_products", "raw_customers"]
+
+
+def bronze_ddl(table: str) -> str:
+    """Column definitions of an empty bronze table: text business columns, typed lineage."""
+    columns = {"raw_orders": BRONZE_ORDERS, "raw_products": BRONZE_PRODUCTS,
+               "raw_customers": BRONZE_CUSTOMERS}[table]
+    kinds = {"file_modification_time": "timestamp", "ingestion_timestamp": "timestamp",
+             "batch_id": "bigint"}
+    return ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns)
 BRONZE_KEYS = {"raw_orders": "order_id", "raw_products": "product_id", "raw_customers": "customer_id"}
 
 # Landing sub-folder, file extension and bronze table of each delivery kind.

@@ -238,3 +238,38 @@ def test_landing_stream_loads_each_file_once(spark):
     stream_landing_to_bronze(spark, wh, "raw_orders", folder, checkpoint)
     ids = sorted(r["row_id"] for r in wh.bronze("raw_orders").collect())
     assert ids == ["1", "2", "3", "4", "9"]
+
+
+def test_fresh_deployment_refresh_from_a_landing_folder(spark):
+    from tessera.operators import incremental
+    from tessera.plans import jobs, runs
+
+    root = tempfile.mkdtemp(prefix="deploy-")
+    landing_dir = os.path.join(root, "landing")
+    for sub in ("orders", "products", "customers"):
+        os.makedirs(os.path.join(landing_dir, sub))
+    # Made-up deliveries: two order lines, one product, one customer workbook.
+    orders = [
+        {"Row ID": "1", "Order ID": "SO-1", "Order Date": "3/4/2024", "Ship Date": "5/4/2024",
+         "Customer ID": "C-1", "Product ID": "P-1", "Profit": "10.50", "Discount": "0"},
+        {"Row ID": "2", "Order ID": "SO-2", "Order Date": "3/5/2024", "Ship Date": "5/5/2024",
+         "Customer ID": "C-9", "Product ID": "P-1", "Profit": "2.25", "Discount": "0"},
+    ]
+    with open(os.path.join(landing_dir, "orders", "o.json"), "w") as f:
+        json.dump(orders, f)
+    with open(os.path.join(landing_dir, "products", "p.csv"), "wb") as f:
+        f.write(b"Product ID,Category,Sub-Category,Price per product\r\nP-1,Home,Decor,5.00\r\n")
+    with open(os.path.join(landing_dir, "customers", "c.xlsx"), "wb") as f:
+        f.write(_workbook({"Sheet1": [["Customer ID", "Customer Name", "Country"],
+                                      ["C-1", "nora vale", "Canada"]]}, shared=True))
+    wh = Warehouse(spark, os.path.join(root, "wh"))
+    runs.refresh_all(wh, landing.read_landing(spark, landing_dir))
+    gold = {(r["customer_name"], float(r["total_profit"])) for r in jobs.gold(wh).collect()}
+    assert gold == {("Nora Vale", 10.5), ("Unknown Customer", 2.25)}
+    for table in ("raw_orders", "raw_products", "raw_customers"):
+        assert incremental.watermark(wh.control(), table) == 0
+    # A second run with no new files changes no table.
+    before = sorted(jobs.silver_orders(wh).collect())
+    runs.refresh_all(wh, landing.read_landing(spark, landing_dir))
+    assert sorted(jobs.silver_orders(wh).collect()) == before
+    assert wh.bronze("raw_orders").count() == 2
