@@ -78,6 +78,9 @@ GOLD_SCHEMA = struct_type(
 
 # The control-table row recording which silver-order changes gold has absorbed.
 GOLD_SOURCE = "orders_enriched"
+# Up to this many touched customer names are pushed into the silver scan of a
+# gold refresh as an IN filter; more are matched by the join alone.
+PUSHED_NAME_LIMIT = 10_000
 
 
 @dataclass
@@ -314,9 +317,14 @@ def run_gold(wh: Warehouse) -> RunResult:
         groups = groups.checkpoint(eager=True)
         years = sorted(_distinct_values(groups, "order_year"))
         side = F.broadcast(groups) if fits_broadcast(groups) else groups
-        # Month partitions of other years are pruned before the scan.
-        in_years = F.substring("year_month", 1, 4).isin([str(y) for y in years])
-        recomputed = sales.build_gold(silver.where(in_years).join(side, GOLD_GRAIN, "left_semi"))
+        # Month partitions of other years are pruned before the scan, and a
+        # bounded set of touched customers is pushed to the Parquet reader, which
+        # skips row groups of files clustered on customer name.
+        rows = silver.where(F.substring("year_month", 1, 4).isin([str(y) for y in years]))
+        names = groups.select("customer_name").distinct()
+        if fits_broadcast(names, PUSHED_NAME_LIMIT):
+            rows = rows.where(F.col("customer_name").isin([r[0] for r in names.collect()]))
+        recomputed = sales.build_gold(rows.join(side, GOLD_GRAIN, "left_semi"))
         kept = gold(wh).where(F.col("order_year").isin(years)).join(side, GOLD_GRAIN, "left_anti")
         wh.replace_partitions(GOLD_TABLE, kept.unionByName(recomputed), "order_year", years)
     _advance(wh, GOLD_SOURCE, latest, schema=SILVER_SCHEMA)
