@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import parse, text
-from tessera.schemas import FRACTION, MONEY
 
 Clock = Column | dt.datetime | None
 
@@ -110,11 +109,6 @@ TYPED_ORDER_COLUMNS = [
     "ingestion_timestamp", "batch_id", "processing_timestamp",
 ]
 
-TYPED_ORDER_TYPES = {
-    "row_id": "int", "order_date": "timestamp", "ship_date": "timestamp", "quantity": "int",
-    "price": MONEY, "discount": FRACTION, "profit": MONEY,
-}
-
 
 def with_columns_present(df: DataFrame, columns: list[str]) -> DataFrame:
     """Add any missing columns as NULL text, e.g. a source column added in a later batch."""

@@ -33,8 +33,3 @@ def newest_then_greatest(df: DataFrame, batch: str, columns: list[str]) -> list[
         return F.col(c) if types[c] in ("string", "timestamp") else F.col(c).cast("string")
 
     return [F.col(batch).desc()] + [as_text(c).desc_nulls_last() for c in columns]
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column, NULL equal to NULL, collapsed to one."""
-    return df.dropDuplicates()

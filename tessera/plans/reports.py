@@ -18,8 +18,10 @@ from tessera.operators import aggregate, changes, cleanse, dedupe, incremental,
 from tessera.operators.enrich import join_dimension
 from tessera.plans import sales
 from tessera.schemas import (
+    BRONZE_SCHEMA,
     BRONZE_TABLES,
     CUSTOMER_DIMENSION,
+    PRODUCTION_CATALOG,
     SILVER_ORDERS,
     TOTAL,
 )
@@ -458,7 +460,8 @@ def latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _production_watermarks(control: DataFrame) -> DataFrame:
     return (
-        control.where((F.col("catalog_name") == "retail") & (F.col("schema_name") == "bronze"))
+        control.where((F.col("catalog_name") == PRODUCTION_CATALOG)
+                      & (F.col("schema_name") == BRONZE_SCHEMA))
         .groupBy("table_name")
         .agg(F.max("last_processed_ver_num").cast("long").alias("last_processed"))
     )

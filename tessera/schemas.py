@@ -37,7 +37,6 @@ def bronze_ddl(table: str) -> str:
     kinds = {"file_modification_time": "timestamp", "ingestion_timestamp": "timestamp",
              "batch_id": "bigint"}
     return ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns)
-BRONZE_KEYS = {"raw_orders": "order_id", "raw_products": "product_id", "raw_customers": "customer_id"}
 
 # Landing sub-folder, file extension and bronze table of each delivery kind.
 LANDING_FOLDERS = {
@@ -54,14 +53,12 @@ CUSTOMER_DIMENSION = [
 PRODUCT_DIMENSION = [
     "product_id", "category", "sub_category", "product_name", "state", "price_per_product",
 ]
-DIMENSION_AUDIT = ["file_path", "ingestion_timestamp", "processing_timestamp", "source_batch_id"]
 
 SILVER_ORDERS = [
     "order_id", "order_date", "order_year", "year_month", "category", "sub_category",
     "customer_name", "country", "profit", "source_batch_id",
 ]
 SILVER_ORDER_REQUIRED = ["order_id", "category", "sub_category", "customer_name", "country"]
-SILVER_ORDER_PARTITION = "year_month"
 
 QUARANTINE_COLUMNS = [
     "row_id", "quarantine_reason", "severity_level", "file_path", "ingestion_timestamp",
@@ -70,8 +67,6 @@ QUARANTINE_COLUMNS = [
 
 # Gold table grain and measure.
 GOLD_GRAIN = ["order_year", "category", "sub_category", "customer_name"]
-GOLD_COLUMNS = GOLD_GRAIN + ["total_profit"]
-GOLD_PARTITION = "order_year"
 
 # Defaults for order lines whose dimension row is missing.
 UNKNOWN_MEMBERS = {
