@@ -1,7 +1,7 @@
 """Joins of fact rows to dimension tables.
 
-A dimension is broadcast only after its row count has been checked against
-a limit; above the limit the join is a shuffle join, where adaptive query
+A dimension is broadcast only after its row count and byte size have been
+measured against limits; above them the join is a shuffle join, where adaptive query
 execution splits a hot fact key (one customer can hold a large share of all
 order lines) across several tasks.
 """
@@ -13,15 +13,28 @@ from pyspark.sql import functions as F
 
 from tessera.schemas import UNKNOWN_MEMBERS
 
-# Dimensions up to this many rows are broadcast to every task.  The joined
-# columns are a key and a few short texts, so this stays far below the
-# broadcast size limit.
+# A side is broadcast only when it has at most this many rows and its values
+# take at most this many bytes, both measured before the join.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Bytes counted per value on top of its text, for row and field overhead.
+_VALUE_OVERHEAD = 8
 
 
-def fits_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``row_limit`` rows (counts at most limit + 1 rows)."""
-    return dim.limit(row_limit + 1).count() <= row_limit
+def fits_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
+                   byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``dim`` has at most ``row_limit`` rows and ``byte_limit`` bytes of values.
+
+    One aggregate over at most ``row_limit + 1`` rows measures both, so the
+    check stops early on a large side.
+    """
+    width = sum(
+        (F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + _VALUE_OVERHEAD
+         for c in dim.columns),
+        F.lit(0),
+    )
+    rows, size = dim.limit(row_limit + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return rows <= row_limit and (size or 0) <= byte_limit
 
 
 def join_dimension(

@@ -103,7 +103,7 @@ class Warehouse:
 
     def append_bronze(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Write one load batch; a rerun of the same batch replaces it instead of adding."""
-        (rows.drop("batch_id").write.mode("overwrite")
+        (rows.drop("batch_id").hint("rebalance").write.mode("overwrite")
          .parquet(self.path("bronze", table, f"batch_id={batch_id}")))
 
     def rejected(self, table: str) -> DataFrame | None:
@@ -187,13 +187,19 @@ class Warehouse:
                 (self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
                  .parquet(f"{path}/{folder}"))
         if present:
+            if not max_records_per_file:
+                # Without a prepared layout, let adaptive execution size the
+                # write tasks: rows of one partition go to few files, and a
+                # partition holding a large share of rows is split.
+                fixed = fixed.hint("rebalance", *columns)
             (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .option("maxRecordsPerFile", max_records_per_file)
              .partitionBy(*columns).parquet(path))
 
     def append_version(self, name: str, rows: DataFrame, version: int) -> None:
         """Add version ``version`` to an append-only history table."""
-        rows.write.mode("overwrite").parquet(self.path(*name.split("/"), f"version={version}"))
+        (rows.hint("rebalance").write.mode("overwrite")
+         .parquet(self.path(*name.split("/"), f"version={version}")))
 
     def read_versions(self, name: str, schema: StructType, after: int) -> DataFrame:
         """Rows of a history table with a version greater than ``after``."""
