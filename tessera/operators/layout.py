@@ -12,24 +12,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per output file when a table does not say otherwise.
+# Largest output file, in rows and in bytes of raw values (Parquet encoding
+# and compression make the file itself several times smaller).
 DEFAULT_ROWS_PER_FILE = 1_000_000
+DEFAULT_VALUE_BYTES_PER_FILE = 512 * 1024 * 1024
 # Bits of each clustering column that go into the Z-order value.
 ZORDER_BITS = 21
 # Leading bytes of a text value that its order-preserving prefix keeps.
 PREFIX_BYTES = 5
 
 
-def _with_file_slots(df: DataFrame, partitions: list[str], key: str,
-                     rows_per_file: int) -> tuple[DataFrame, int]:
+def value_bytes(df: DataFrame) -> Column:
+    """Bytes of a row's values as text, a size measure independent of file encoding."""
+    return sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0))
+                for c in df.columns), F.lit(0))
+
+
+def _with_file_slots(df: DataFrame, partitions: list[str], key: str, rows_per_file: int,
+                     bytes_per_file: int = DEFAULT_VALUE_BYTES_PER_FILE) -> tuple[DataFrame, int]:
     """Add ``__files`` (files its partition needs) and ``__slot`` (the row's file) columns.
 
-    The per-partition counts are one small aggregate, broadcast back; the
-    total file count is the one number brought to the driver.
+    A partition gets enough files that none exceeds ``rows_per_file`` rows or
+    ``bytes_per_file`` bytes of values.  The per-partition counts are one
+    small aggregate (a row per partition), broadcast back; the total file
+    count is the one number brought to the driver.
     """
     counts = df.groupBy(*partitions).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int")
-        .alias("__files"))
+        F.greatest(
+            F.lit(1),
+            F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)),
+            F.ceil(F.sum(value_bytes(df)) / F.lit(bytes_per_file)),
+        ).cast("int").alias("__files"))
     total = counts.agg(F.sum("__files")).first()[0] or 0
     slotted = df.join(F.broadcast(counts), partitions, "inner").withColumn(
         "__slot", F.pmod(F.xxhash64(F.col(key)), F.col("__files")))
