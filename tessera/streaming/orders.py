@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
@@ -63,6 +64,10 @@ def stream_orders_to_silver(
     built in ``wh``.  The stream is named after its checkpoint folder.
     """
     name = os.path.basename(checkpoint.rstrip("/"))
+    if not _has_progress(spark, checkpoint) and _has_quarantine(wh, name):
+        raise ValueError(
+            f"checkpoint {checkpoint} is new but stream {name!r} already wrote quarantine rows; "
+            "its epochs would overwrite them, so give the stream a new checkpoint folder name")
     reader = spark.read
     stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
@@ -82,6 +87,18 @@ def stream_orders_to_silver(
         raise RuntimeError(f"order stream failed: {error}")
 
 
+def _has_progress(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether the stream checkpoint has committed any micro-batch."""
+    try:
+        return spark.read.text(f"{checkpoint.rstrip('/')}/commits").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
+def _has_quarantine(wh: Warehouse, stream: str) -> bool:
+    return wh._read(wh.path(*STREAM_QUARANTINE_TABLE.split("/"), f"stream={stream}")) is not None
+
+
 def stream_quarantine(wh: Warehouse) -> DataFrame:
     """Quarantine rows written by the order streams, over all epochs."""
     df = wh._read(wh.path(*STREAM_QUARANTINE_TABLE.split("/")))
