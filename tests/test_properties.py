@@ -88,3 +88,42 @@ def test_change_feed_round_trip(spark, old, new):
     assert rebuilt == new
     kinds = [r["_change_type"] for r in feed]
     assert kinds.count(changes.UPDATE_PRE) == kinds.count(changes.UPDATE_POST)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"\r\néx1')), min_size=1, max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.lists(field_text, min_size=3, max_size=3), min_size=1, max_size=6))
+def test_csv_round_trip(spark, records):
+    import csv
+    import io
+
+    from tessera.sources import csv_files
+
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\r\n")
+    writer.writerow(["A", "B", "C"])
+    writer.writerows(records)
+    files = spark.createDataFrame(
+        [("/l/products/p.csv", None, 0, bytearray(buf.getvalue().encode()))],
+        "path string, modification_time timestamp, length bigint, content binary")
+    rows = sorted(csv_files.rows(files).collect(), key=lambda r: r["record_index"])
+    assert [[r["fields"][k] for k in "ABC"] for r in rows] == records
+
+
+@SETTINGS
+@given(st.lists(st.dictionaries(st.sampled_from(["Row ID", "Order ID", "Gift Wrap"]),
+                                st.one_of(field_text, st.none()), min_size=1), min_size=1, max_size=6),
+       st.booleans())
+def test_json_round_trip(spark, objects, as_lines):
+    import json
+
+    from tessera.sources import json_files
+
+    text = "\n".join(json.dumps(o) for o in objects) if as_lines else json.dumps(objects)
+    files = spark.createDataFrame(
+        [("/l/orders/o.json", None, 0, bytearray(text.encode()))],
+        "path string, modification_time timestamp, length bigint, content binary")
+    rows = sorted(json_files.records(files).collect(), key=lambda r: r["record_index"])
+    assert [dict(r["fields"]) for r in rows] == objects
