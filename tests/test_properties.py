@@ -127,3 +127,63 @@ def test_json_round_trip(spark, objects, as_lines):
         "path string, modification_time timestamp, length bigint, content binary")
     rows = sorted(json_files.records(files).collect(), key=lambda r: r["record_index"])
     assert [dict(r["fields"]) for r in rows] == objects
+
+
+order_lines = st.lists(st.tuples(
+    st.sampled_from(["O1", "O2", "", "O3 "]),          # order IDs, empty and padded ones included
+    st.integers(0, 3),                                 # load batch
+    st.one_of(st.none(), st.integers(1, 4)),           # row ID, sometimes missing
+    st.integers(-5, 5),                                # profit
+), min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(order_lines)
+def test_latest_order_line_matches_brute_force(spark, lines):
+    from tessera.plans import sales
+
+    rows = [(o, b, r, p, None, None, None, None) for o, b, r, p in lines]
+    df = spark.createDataFrame(rows, "order_id string, batch_id bigint, row_id int, profit int, "
+                                     "order_date timestamp, product_id string, customer_id string, "
+                                     "file_path string")
+    got = {r["order_id"]: (r["batch_id"], r["row_id"], r["profit"])
+           for r in sales.latest_order_lines(df).collect()}
+
+    def rank(line):
+        _, b, r, p = line
+        return (-b, r is None, r or 0, p)
+
+    expected = {}
+    for line in sorted(lines, key=rank):
+        expected.setdefault(line[0], (line[1], line[2], line[3]))
+    assert got == expected
+
+
+versions = st.dictionaries(st.tuples(st.sampled_from(["K1", "K2"]), st.integers(0, 5)),
+                           st.sampled_from(["a", "b", "c"]), max_size=6)
+line_batches = st.lists(st.tuples(st.sampled_from(["K1", "K2", "K3"]), st.integers(0, 5)),
+                        min_size=1, max_size=8)
+
+
+@SETTINGS
+@given(versions, line_batches)
+def test_as_of_join_matches_brute_force(spark, dims, lines):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tessera.plans import sales
+
+    dim_rows = [(k, b, v) for (k, b), v in dims.items()] or [("none", 0, "x")]
+    d = spark.createDataFrame(dim_rows, "k string, valid_from bigint, v string")
+    d = d.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("k").orderBy("valid_from")))
+    if not dims:
+        d = d.limit(0)
+    ls = spark.createDataFrame([(i, k, b) for i, (k, b) in enumerate(lines)],
+                               "i int, k string, batch_id bigint")
+    got = {r["i"]: r["v"] for r in sales.join_as_of(ls, d, "k", ["v"]).collect()}
+
+    def brute(k, b):
+        seen = [(vb, v) for (vk, vb), v in dims.items() if vk == k and vb <= b]
+        return max(seen)[1] if seen else None
+
+    assert got == {i: brute(k, b) for i, (k, b) in enumerate(lines)}
