@@ -187,3 +187,28 @@ def test_as_of_join_matches_brute_force(spark, dims, lines):
         return max(seen)[1] if seen else None
 
     assert got == {i: brute(k, b) for i, (k, b) in enumerate(lines)}
+
+
+keyed_months = st.dictionaries(st.sampled_from([f"O{i}" for i in range(8)]),
+                               st.sampled_from(["2024-01", "2024-02", "2024-03"]), max_size=8)
+
+
+@SETTINGS
+@given(keyed_months, keyed_months)
+def test_affected_partitions_match_brute_force(spark, target, source):
+    def frame(d):
+        df = spark.createDataFrame(list(d.items()) or [("x", "x")], "order_id string, year_month string")
+        return df if d else df.limit(0)
+
+    got = {r["year_month"]: (r["incoming"], r["leaving"])
+           for r in upsert.affected_partitions(frame(target), frame(source), "order_id",
+                                               "year_month").collect()}
+    expected = {}
+    for key, month in source.items():
+        inc, leave = expected.get(month, (0, 0))
+        expected[month] = (inc + 1, leave)
+    for key, month in target.items():
+        if key in source:
+            inc, leave = expected.get(month, (0, 0))
+            expected[month] = (inc, leave + (source[key] != month))
+    assert got == expected
