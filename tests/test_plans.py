@@ -46,3 +46,32 @@ def test_batch_range_prunes_appended_batches(spark, sf001):
     assert df.count() == 5
     seed_scan = _plan(incremental.batch_range(raw, 3, 5))
     assert "PushedFilters: [IsNotNull(batch_id), GreaterThanOrEqual(batch_id,3)" in seed_scan
+
+
+def test_shuffle_join_fallback_gives_the_same_rows(spark, data_root, monkeypatch):
+    from tessera.operators import enrich
+    from tests.compare import spark_rows
+
+    tables = os.path.join(data_root, "sf0.001")
+    broadcast = {
+        "silver": spark_rows(reports.silver_orders_rebuild(spark, tables)),
+        "replay": spark_rows(reports.replay_batches_incremental(spark, tables)),
+    }
+    # Pretend every dimension is too large to broadcast, for this code and for Spark.
+    monkeypatch.setattr(enrich, "fits_broadcast", lambda *a, **k: False)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    previous = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        silver = reports.silver_orders_rebuild(spark, tables)
+        plan = _plan(silver)
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert spark_rows(silver) == broadcast["silver"]
+        assert spark_rows(reports.replay_batches_incremental(spark, tables)) == broadcast["replay"]
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
