@@ -21,6 +21,7 @@ from tessera.schemas import (
     BRONZE_SCHEMA,
     BRONZE_TABLES,
     CUSTOMER_DIMENSION,
+    PRODUCT_DIMENSION,
     PRODUCTION_CATALOG,
     SILVER_ORDERS,
     TOTAL,
@@ -445,6 +446,14 @@ def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.select("customer_id", "valid_from", "valid_to", *CUSTOMER_DIMENSION[1:])
 
 
+def product_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each product key held, with the load batches it was current for."""
+    versions = sales.dimension_versions(
+        sales.product_rows(_products(spark, tables_dir)), "product_id",
+        PRODUCT_DIMENSION[1:] + ["file_path", "ingestion_timestamp"])
+    return versions.select("product_id", "valid_from", "valid_to", *PRODUCT_DIMENSION[1:])
+
+
 # ------------------------------------------------------- incremental
 
 

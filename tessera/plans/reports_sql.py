@@ -467,3 +467,18 @@ SELECT customer_id, source_batch_id AS valid_from,
   postal_code, region
 FROM per_batch
 """
+
+PRODUCT_VERSIONS_SQL = "WITH " + _DIMENSION_CTES + """,
+per_batch AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, source_batch_id ORDER BY
+      category DESC NULLS LAST, sub_category DESC NULLS LAST, product_name DESC NULLS LAST,
+      state DESC NULLS LAST, CAST(price_per_product AS VARCHAR) DESC NULLS LAST,
+      file_path DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST) AS rn
+    FROM prod_rows WHERE product_id IS NOT NULL) WHERE rn = 1
+)
+SELECT product_id, source_batch_id AS valid_from,
+  lead(source_batch_id) OVER (PARTITION BY product_id ORDER BY source_batch_id) AS valid_to,
+  category, sub_category, product_name, state, price_per_product
+FROM per_batch
+"""

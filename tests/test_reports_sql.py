@@ -44,6 +44,7 @@ CASES = [
     ("dimension_key_conflicts", reports_sql.DIMENSION_KEY_CONFLICTS_SQL, None),
     ("late_order_lines", reports_sql.LATE_ORDER_LINES_SQL, None),
     ("customer_versions", reports_sql.CUSTOMER_VERSIONS_SQL, None),
+    ("product_versions", reports_sql.PRODUCT_VERSIONS_SQL, None),
 ]
 
 CUSTOMER_COLUMNS = [
