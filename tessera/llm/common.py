@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
 
+#: Characters of text that a task works on at a time, about; it bounds what its arrays take.
+CHUNK_CHARS = 1_000_000
+
 
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold (0 to ``folds`` - 1) of a document: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in groups of about CHUNK_CHARS characters, each text whole; null becomes empty."""
+    group, chars = [], 0
+    for text in texts:
+        group.append(text or "")
+        chars += len(group[-1])
+        if chars >= CHUNK_CHARS:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group
+
+
 def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """About ``max_rows`` of ``rows`` at most, chosen by a hash of ``doc_id``.
 

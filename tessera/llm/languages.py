@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import fold, training_sample
+from tessera.llm.common import chunks, fold, training_sample
 from tessera.session import read_table
 
 #: First code point of each block of letters and the script it belongs to, in natural order.
@@ -35,8 +35,6 @@ SLOTS = 1 << 16
 SWITCH = 8.0
 #: What a word costs a language that is not written in its script.
 FOREIGN_SCRIPT = 50.0
-#: Characters looked at together.
-CHUNK_CHARS = 2_000_000
 
 
 class Model(NamedTuple):
@@ -130,19 +128,6 @@ def identify(texts: list[str], model: Model) -> tuple[list[str], np.ndarray]:
     return names, shares
 
 
-def chunks(texts: pd.Series) -> Iterator[list[str]]:
-    """Texts in groups of about CHUNK_CHARS characters, each text whole; null becomes empty."""
-    group, chars = [], 0
-    for text in texts:
-        group.append(text or "")
-        chars += len(group[-1])
-        if chars >= CHUNK_CHARS:
-            yield group
-            group, chars = [], 0
-    if group:
-        yield group
-
-
 def train(documents: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Model:
     """Learn the letter sequences and scripts of every language in ``lang``, outside the held-out fold.
 
@@ -178,8 +163,9 @@ def language(text: Column, model: Model) -> Column:
     @F.pandas_udf("lang string, score double")
     def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [identify(group, model) for group in chunks(texts)]
-            yield pd.DataFrame({"lang": [x for names, _ in found for x in names], "score": np.concatenate([s for _, s in found] or [np.zeros(0)])})
+            for group in chunks(texts):
+                names, shares = identify(group, model)
+                yield pd.DataFrame({"lang": names, "score": shares})
 
     return identified(text)
 

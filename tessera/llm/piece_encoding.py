@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.common import chunks
 from tessera.llm.pieces import SPACE, Vocabulary, load_vocabulary, words_of
 from tessera.session import read_table
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: Characters searched at once; a group of equal-length words beyond it is cut into several.
 GROUP_CHARS = 50_000
-#: Characters of text whose new words are learnt together.
-BATCH_CHARS = 4_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PAIR_SLOTS = 1 << 20
 
@@ -181,33 +180,33 @@ class WordEncoder(dict):
         for word, start, end in zip([words[i] for i in np.flatnonzero(~spelt)], [0, *ends], ends):
             self[word] = packed[start:end]
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Encode texts, learning the new words of many texts at a time."""
-        waiting, chars, words = [], 0, set()
-        for text in texts:
-            waiting.append(split := words_of(text or ""))
-            words.update(split)
-            chars += len(text or "")
-            if chars >= BATCH_CHARS:
-                yield from self._joined(waiting, words)
-                waiting, chars, words = [], 0, set()
-        yield from self._joined(waiting, words)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text; the new words of all texts are learnt together."""
+        split = [words_of(text) for text in texts]
+        self.learn(set().union(*split))
+        return [np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32) for words in split]
 
-    def _joined(self, texts: list[list[str]], words: set[str]) -> Iterator[np.ndarray]:
-        self.learn(words)
-        for split in texts:
-            yield np.frombuffer(b"".join(map(self.__getitem__, split)), np.int32)
+
+def decode_ids(ids: np.ndarray, surface: list[bytes]) -> str:
+    """The text of token ids, without the space that encoding puts before it."""
+    return b"".join(map(surface.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids of a text column, as the model's own library gives them; none for null or empty."""
+    """A struct of ``token_ids``, as the model's own library gives them, and ``restored``.
+
+    ``restored`` tells whether decoding gives the text back.  Null and empty texts have no tokens.
+    """
     tables = PieceTables(vocabulary)
+    surface = vocabulary.surface
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tables)
         for texts in batches:
-            yield pd.Series(list(encoder.encode(texts)), dtype=object)
+            for group in chunks(texts):
+                ids = encoder.encode(group)
+                yield pd.DataFrame({"token_ids": ids, "restored": [decode_ids(i, surface) == text.replace(SPACE, " ") for i, text in zip(ids, group)]})
 
     return encoded(text)
 
@@ -223,7 +222,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for lists in batches:
-            yield lists.map(lambda x: None if x is None else b"".join(map(surface.__getitem__, x.tolist())).decode("utf-8", "replace").removeprefix(" "))
+            yield lists.map(lambda x: None if x is None else decode_ids(x, surface))
 
     return decoded(ids)
 
@@ -234,14 +233,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``token_ids`` and ``restored``: whether decoding gives the
     text back (null and empty texts have no tokens and count as restored), a row per input row.
     """
-    text = F.coalesce("text", F.lit(""))
-    ids = documents.select("doc_id", text.alias("text"), encode(F.col("text"), vocabulary).alias("token_ids"))
-    return ids.select(
-        "doc_id",
-        F.size("token_ids").alias("n_tokens"),
-        "token_ids",
-        (decode(F.col("token_ids"), vocabulary) == F.replace("text", F.lit(SPACE), F.lit(" "))).alias("restored"),
-    )
+    encoded = documents.select("doc_id", encode(F.col("text"), vocabulary).alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.token_ids").alias("n_tokens"), "encoded.token_ids", "encoded.restored")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import fold, training_sample
-from tessera.llm.languages import chunks
+from tessera.llm.common import chunks, fold, training_sample
 from tessera.session import read_table
 
 FOLDS = 4
@@ -175,7 +174,8 @@ def quality(text: Column, model: Model | None) -> Column:
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(np.concatenate([score_texts(group, model) if model else np.full(len(group), 0.5) for group in chunks(texts)] or [np.zeros(0)]))
+            for group in chunks(texts):
+                yield pd.Series(score_texts(group, model) if model else np.full(len(group), 0.5))
 
     return scored(text)
 

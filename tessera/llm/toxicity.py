@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import fold, training_sample
+from tessera.llm.common import chunks, fold, training_sample
 from tessera.session import read_table
 
 WORD = re.compile(r"\w+")
@@ -33,7 +33,7 @@ SIGNIFICANT_ERRORS = 3.0
 DRIFT = 0.02
 #: A passage is reported if fewer than so many as good are expected in a clean text of its length.
 EXPECTED_BY_CHANCE = 0.05
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 
 
 class Passage(NamedTuple):
@@ -113,11 +113,11 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = set()
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                words = WORD.findall((text or "").lower())
-                found.update(zip(words, ["", *words], [toxic] * len(words)))
-            yield pd.DataFrame(list(found), columns=["word", "before", "toxic"])
+            for toxic, texts in batch.groupby("toxic")["text"]:
+                for group in chunks(texts):
+                    words = [WORD.findall(text.lower()) for text in group]
+                    found = set().union(*(zip(w, ["", *w]) for w in words))
+                    yield pd.DataFrame(list(found), columns=["word", "before"]).assign(toxic=toxic)
 
     places = labelled.select("text", "toxic").mapInPandas(placed, "word string, before string, toxic int").distinct()
     words = places.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
