@@ -25,15 +25,14 @@ def fits_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
                    byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
     """True when ``dim`` has at most ``row_limit`` rows and ``byte_limit`` bytes of values.
 
-    One aggregate over at most ``row_limit + 1`` rows measures both, so the
-    check stops early on a large side.
+    One aggregate measures both; each task sends one small row.
     """
     width = sum(
         (F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + _VALUE_OVERHEAD
          for c in dim.columns),
         F.lit(0),
     )
-    rows, size = dim.limit(row_limit + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    rows, size = dim.agg(F.count(F.lit(1)), F.sum(width)).first()
     return rows <= row_limit and (size or 0) <= byte_limit
 
 

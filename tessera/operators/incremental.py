@@ -52,7 +52,9 @@ def resolve_range(
 
     A blank start means the batch after the watermark, a blank end the newest
     batch.  Only an explicit start makes a backfill, which must leave the
-    watermark alone.  A start after the end is an error.
+    watermark alone.  A given bound that puts the start after the end is an
+    error.  An end beyond the newest batch is cut to it, so that a watermark
+    never passes batches that are still to come.
     """
     def blank(v: str | int | None) -> bool:
         return v is None or (isinstance(v, str) and not v.strip())
@@ -63,8 +65,10 @@ def resolve_range(
         hi = newest if newest is not None else last_processed
     else:
         hi = int(str(end).strip())
-    if backfill and lo > hi:
+    if lo > hi and (backfill or not blank(end)):
         raise ValueError(f"batch range start {lo} is after end {hi}")
+    if newest is not None:
+        hi = min(hi, newest)
     return lo, hi, backfill
 
 

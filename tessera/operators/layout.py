@@ -12,14 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 # Largest output file, in rows and in bytes of raw values (Parquet encoding
 # and compression make the file itself several times smaller).
 DEFAULT_ROWS_PER_FILE = 1_000_000
 DEFAULT_VALUE_BYTES_PER_FILE = 512 * 1024 * 1024
-# Bits of each clustering column that go into the Z-order value.
-ZORDER_BITS = 21
-# Leading bytes of a text value that its order-preserving prefix keeps.
-PREFIX_BYTES = 5
+# Ranges that the values of each clustering column are sorted into.
+ZORDER_RANGES = 256
 
 
 def value_bytes(df: DataFrame) -> Column:
@@ -59,38 +59,42 @@ def compacted(df: DataFrame, partitions: list[str], key: str,
     return slotted.repartition(total, *cols, F.col("__slot")).select(*df.columns)
 
 
-def ordered_prefix(text: Column) -> Column:
-    """A non-negative LONG that orders like the text's leading bytes (NULL gives 0)."""
-    head = F.substring(F.encode(F.coalesce(text, F.lit("")), "UTF-8"), 1, PREFIX_BYTES)
-    hex_text = F.rpad(F.hex(head), PREFIX_BYTES * 2, "0")
-    return F.conv(hex_text, 16, 10).cast("long")
+def with_ranges(df: DataFrame, columns: list[str], ranges: int = ZORDER_RANGES) -> DataFrame:
+    """Add ``__range_<column>``: the place of each value among ``ranges`` ranges of the column's values.
+
+    The distinct values are sorted into ranges by their whole text, so values that begin
+    alike are told apart.  They are checkpointed, so a retry numbers them the same way.
+    """
+    checkpoint_root(df.sparkSession)
+    for c in columns:
+        numbered = (df.select(F.col(c).alias("__value")).distinct().repartitionByRange(ranges, "__value")
+                    .withColumn(f"__range_{c}", F.spark_partition_id()).checkpoint())
+        df = df.join(numbered, F.col(c).eqNullSafe(F.col("__value")), "left").drop("__value")
+    return df
 
 
-def zorder_value(columns: list[str], bits: int = ZORDER_BITS) -> Column:
-    """Interleave the top ``bits`` bits of each column's ordered prefix into one LONG.
+def zorder_value(columns: list[str]) -> Column:
+    """Interleave the bits of the columns' range numbers into one LONG.
 
     Rows close in this value are close in every column, so files cut from a
     sorted range keep narrow minimum/maximum statistics for all of them.
     """
-    width = PREFIX_BYTES * 8
-    parts = [F.shiftright(ordered_prefix(F.col(c)), width - bits) for c in columns]
     n = len(columns)
     terms = []
-    for bit in range(bits):
-        for j, part in enumerate(parts):
-            source = F.shiftright(part, bit).bitwiseAND(F.lit(1))
+    for bit in range((ZORDER_RANGES - 1).bit_length()):
+        for j, c in enumerate(columns):
+            source = F.shiftright(F.col(f"__range_{c}").cast("long"), bit).bitwiseAND(F.lit(1))
             terms.append(F.shiftleft(source, bit * n + (n - 1 - j)))
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
 def zordered(df: DataFrame, partitions: list[str], key: str, columns: list[str],
              rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
-    """``df`` range-partitioned and sorted by partition values, then Z-order value."""
+    """``df`` range-partitioned and sorted by partition values, then Z-order value.
+
+    A hash of the key comes last, so rows of one frequent value can go to several files.
+    """
     _, total = _with_file_slots(df, partitions, key, rows_per_file)
-    z = "__zorder"
-    clustered = (
-        df.withColumn(z, zorder_value(columns))
-        .repartitionByRange(max(1, total), *[F.col(c) for c in partitions], F.col(z))
-        .sortWithinPartitions(*partitions, z)
-    )
-    return clustered.drop(z)
+    order = [*[F.col(c) for c in partitions], zorder_value(columns), F.xxhash64(F.col(key))]
+    clustered = with_ranges(df, columns).repartitionByRange(max(1, total), *order).sortWithinPartitions(*order)
+    return clustered.select(*df.columns)

@@ -78,9 +78,6 @@ GOLD_SCHEMA = struct_type(
 
 # The control-table row recording which silver-order changes gold has absorbed.
 GOLD_SOURCE = "orders_enriched"
-# Up to this many touched customer names are pushed into the silver scan of a
-# gold refresh as an IN filter; more are matched by the join alone.
-PUSHED_NAME_LIMIT = 10_000
 
 
 @dataclass
@@ -155,7 +152,7 @@ def _upsert_dimension(wh: Warehouse, name: str, schema: StructType, source: Data
     A stored row from a later batch than the incoming one is kept, so a
     backfill never overwrites newer values.
     """
-    source = source.withColumn(BUCKET, _bucket(key, wh.key_buckets))
+    source = source.withColumn(BUCKET, _bucket(key, wh.key_buckets)).checkpoint()
     touched = _distinct_values(source, BUCKET)
     target = wh.read_partitioned(name, schema).where(F.col(BUCKET).isin(touched))
 
@@ -241,7 +238,7 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     keys = _keys_side(source, ["order_id"])
     stored = (target.where(F.col(ORDER_BUCKET).isin(buckets))
               .select("order_id", *ORDER_PARTITIONS, "source_batch_id", "source_row_id")
-              .join(keys, "order_id", "left_semi"))
+              .join(keys, "order_id", "left_semi")).checkpoint()
     t, s = stored.alias("t"), source.alias("s")
     stale = t.join(s, F.col("t.order_id") == F.col("s.order_id")).where(_stored_wins("t.", "s.")) \
         .select(F.col("s.order_id").alias("order_id"))
@@ -317,13 +314,8 @@ def run_gold(wh: Warehouse) -> RunResult:
         groups = groups.checkpoint(eager=True)
         years = sorted(_distinct_values(groups, "order_year"))
         side = F.broadcast(groups) if fits_broadcast(groups) else groups
-        # Month partitions of other years are pruned before the scan, and a
-        # bounded set of touched customers is pushed to the Parquet reader, which
-        # skips row groups of files clustered on customer name.
-        rows = silver.where(F.substring("year_month", 1, 4).isin([str(y) for y in years]))
-        names = groups.select("customer_name").distinct()
-        if fits_broadcast(names, PUSHED_NAME_LIMIT):
-            rows = rows.where(F.col("customer_name").isin([r[0] for r in names.collect()]))
+        # Month partitions of other years are pruned before the scan.
+        rows = silver.where(F.substring("year_month", 1, 4).isin([f"{y:04d}" for y in years]))
         recomputed = sales.build_gold(rows.join(side, GOLD_GRAIN, "left_semi"))
         kept = gold(wh).where(F.col("order_year").isin(years)).join(side, GOLD_GRAIN, "left_anti")
         wh.replace_partitions(GOLD_TABLE, kept.unionByName(recomputed), "order_year", years)

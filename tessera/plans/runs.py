@@ -152,8 +152,8 @@ def orders_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, "orders-stream")
     jobs.run_silver_customers(wh, refresh=True)
     jobs.run_silver_products(wh, refresh=True)
-    stream_orders_to_silver(spark, wh, tables_dir, wh.path("_streams", "orders_to_silver"),
-                            file_pattern="raw_orders.parquet")
+    stream_orders_to_silver(spark, wh, f"{tables_dir.rstrip('/')}/raw_orders.parquet",
+                            wh.path("_streams", "orders_to_silver"))
     return jobs.silver_orders(wh).select(*SILVER_ORDERS)
 
 

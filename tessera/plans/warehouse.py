@@ -19,7 +19,6 @@ a job survive the loss of executors without recomputing from the start.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.schemas import CONTROL_COLUMNS, bronze_ddl
-from tessera.session import checkpoint_root, read_table
+from tessera.session import checkpoint_root
 
 # Hash buckets of dimension keys, and of order IDs within a month of silver
 # orders.  An upsert rewrites only the buckets it touches, so larger tables
@@ -79,9 +78,7 @@ class Warehouse:
             raise
 
     def _seed(self, name: str) -> DataFrame | None:
-        if self.seed_dir is None or not os.path.exists(os.path.join(self.seed_dir, f"{name}.parquet")):
-            return None
-        return read_table(self.spark, self.seed_dir, name)
+        return None if self.seed_dir is None else self._read(f"{self.seed_dir.rstrip('/')}/{name}.parquet")
 
     # ------------------------------------------------------------ bronze
 

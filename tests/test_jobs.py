@@ -132,9 +132,9 @@ def test_replay_jobs_equal_the_as_of_build(spark, small):
     runs.replay_batches(wh)
     expected = reports.replay_batches_incremental(spark, seed)
     assert_same_rows(spark_rows(jobs.gold(wh)), spark_rows(expected))
-    # Every job ran once per batch, so every watermark stands at the last batch.
+    # Every job ran once per batch; a watermark stands at the newest batch its own table has.
     for table in ("raw_orders", "raw_products", "raw_customers"):
-        assert incremental.watermark(wh.control(), table) == 4
+        assert incremental.watermark(wh.control(), table) == incremental.latest_batch(wh.bronze(table))
 
 
 def test_compaction_and_zorder_keep_rows(spark, small):
