@@ -14,11 +14,12 @@ from tessera.llm.common import chunks
 from tessera.llm.pieces import SPACE, Vocabulary, load_vocabulary, words_of
 from tessera.session import read_table
 
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
 #: Characters searched at once; a group of equal-length words beyond it is cut into several.
 GROUP_CHARS = 50_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PAIR_SLOTS = 1 << 20
+PRESENT_SHIFT = np.uint64(44)
 
 
 def _final_merge(piece: str, ranks: dict[str, int]) -> tuple[str, str] | None:
@@ -56,6 +57,8 @@ class PieceTables:
         keys = np.array([self._hash(names[rank]) for rank in usable], np.uint64)
         order = np.argsort(keys)
         self.keys, self.pieces = keys[order], np.array(usable)[order]
+        self.present = np.zeros(1 << 20, bool)  # by a key's leading bits: whether any piece has them
+        self.present[keys >> PRESENT_SHIFT] = True
         joined = [(ranks[p[:i]] * (size + 1) + ranks[p[i:]], rank) for p, rank in ranks.items() for i in range(1, len(p)) if p[:i] in ranks and p[i:] in ranks]
         self.pairs, self.unions = np.array(sorted(joined)).T.copy()
 
@@ -140,10 +143,12 @@ class WordEncoder(dict):
         for end in range(1, length + 1):
             sizes = np.arange(1, min(end, t.longest) + 1)
             keys = sums[:, end, None] - sums[:, end - sizes] * t.powers[sizes]
-            place = np.searchsorted(t.keys, keys)
+            row, column = np.nonzero(t.present[keys >> PRESENT_SHIFT])
+            wanted = keys[row, column]
+            place = np.searchsorted(t.keys, wanted)
             place[place == len(t.keys)] = 0
-            row, column = np.nonzero(t.keys[place] == keys)
-            piece = t.pieces[place[row, column]]
+            known = t.keys[place] == wanted
+            row, column, piece = row[known], column[known], t.pieces[place[known]]
             start = end - sizes[column]
             allowed = start == 0
             inner = np.flatnonzero(~allowed)
