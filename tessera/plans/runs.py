@@ -152,8 +152,11 @@ def orders_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = new_warehouse(spark, tables_dir, "orders-stream")
     jobs.run_silver_customers(wh, refresh=True)
     jobs.run_silver_products(wh, refresh=True)
-    stream_orders_to_silver(spark, wh, f"{tables_dir.rstrip('/')}/raw_orders.parquet",
-                            wh.path("_streams", "orders_to_silver"))
+    # A stream reads folders: that of the part files, or the one that holds the table's only file.
+    folder, name = tables_dir.rstrip("/"), "raw_orders.parquet"
+    one_file = any(f.endswith(f"/{name}") for f in read_table(spark, tables_dir, "raw_orders").inputFiles())
+    source, pattern = (folder, name) if one_file else (f"{folder}/{name}", None)
+    stream_orders_to_silver(spark, wh, source, wh.path("_streams", "orders_to_silver"), file_pattern=pattern)
     return jobs.silver_orders(wh).select(*SILVER_ORDERS)
 
 
