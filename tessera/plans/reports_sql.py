@@ -482,3 +482,55 @@ SELECT product_id, source_batch_id AS valid_from,
   category, sub_category, product_name, state, price_per_product
 FROM per_batch
 """
+
+CUSTOMER_COHORTS_SQL = "WITH " + _ORDER_CTES + """,
+active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM valid v
+  WHERE batch_id = (SELECT max(batch_id) FROM valid n WHERE n.order_id = v.order_id)
+),
+started AS (SELECT customer_id, min(m) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM started GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+  CAST(date_diff('month', cohort, m) AS INTEGER) AS months_since,
+  count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size
+FROM active JOIN started USING (customer_id) JOIN sizes USING (cohort)
+GROUP BY cohort, m
+"""
+
+PRODUCT_AFFINITY_SQL = "WITH " + _ORDER_CTES + r""",
+baskets AS (
+  SELECT DISTINCT order_id, product_id FROM valid WHERE regexp_matches(order_id, '[^ \t\r\n]')
+),
+holding AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+  any_value(ha.n) AS orders_a, any_value(hb.n) AS orders_b,
+  count(*) * CAST((SELECT count(DISTINCT order_id) FROM baskets) AS DOUBLE)
+    / (any_value(ha.n) * any_value(hb.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN holding ha ON ha.product_id = a.product_id JOIN holding hb ON hb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+"""
+
+QUARANTINE_RECOVERY_SQL = "WITH " + _ORDER_CTES + """
+SELECT row_id, batch_id,
+  CASE WHEN is_critical IS NULL THEN 'Missing Dates' ELSE quarantine_reason END AS quarantine_reason,
+  (SELECT min(v.batch_id) FROM valid v WHERE v.row_id = f.row_id AND v.batch_id > f.batch_id)
+    AS recovered_batch_id
+FROM flagged f WHERE is_critical IS NULL OR is_critical
+"""
+
+CUSTOMER_IDENTITIES_SQL = "WITH RECURSIVE " + _DIMENSION_CTES + r""",
+contacts AS (
+  SELECT customer_id, 'p' || phone AS contact FROM customers_dim WHERE phone IS NOT NULL
+  UNION
+  SELECT customer_id, 'e' || translate(trim(email, E' \t\r\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+  FROM customers_dim WHERE contains(email, '@')
+),
+reached AS (
+  SELECT customer_id, customer_id AS other FROM customers_dim
+  UNION
+  SELECT r.customer_id, b.customer_id FROM reached r
+  JOIN contacts a ON a.customer_id = r.other JOIN contacts b ON b.contact = a.contact
+)
+SELECT customer_id, min(other) AS person_id, count(*) AS members FROM reached GROUP BY customer_id
+"""
