@@ -6,7 +6,8 @@ import random
 from collections import Counter
 
 import numpy as np
-from tessera.llm import common, decontamination, embeddings, simhash
+from tessera.llm import decontamination, embeddings, simhash
+from tessera.operators import components
 
 
 def _components(n: int, links: list[tuple[int, int]]) -> list[int]:
@@ -22,7 +23,7 @@ def _components(n: int, links: list[tuple[int, int]]) -> list[int]:
 def test_components_of_random_links_and_a_long_chain(spark):
     rng = random.Random(2)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(300, 380)]
-    found = common.connected_components(spark.createDataFrame(links, "a long, b long"))
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
     expected = {i: c for i, c in enumerate(_components(381, links)) if c != i}
     assert {r.node: r.component for r in found.collect()} == expected
 
