@@ -181,8 +181,14 @@ def identify_documents(documents: DataFrame) -> DataFrame:
 
 
 def with_clear_language(documents: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """The documents with at least ``min_share`` of their letters in one language, with all their columns."""
-    found = language(F.col("text"), train(documents))
+    """The documents with at least ``min_share`` of their letters in one language, with all their columns.
+
+    Null texts and those without letters go.  Where no document teaches a language, none is judged and all stay.
+    """
+    model = train(documents)
+    if not model.languages:
+        return documents
+    found = language(F.col("text"), model)
     return documents.where((found["lang"] != UNKNOWN) & (found["score"] >= min_share))
 
 
