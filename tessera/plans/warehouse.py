@@ -3,7 +3,8 @@
 All tables are plain Parquet folders below one root on shared storage.
 
 * Bronze tables are the delivered tables plus the batches appended by the
-  ingestion jobs, one ``batch_id=N`` folder per load.
+  ingestion jobs, one ``batch_id=N`` folder per load.  A load ends by recording
+  its files; a batch without that record is not read, and the next load replaces it.
 * Silver dimensions are partitioned by a hash bucket of their key, silver
   orders by ``year_month`` and then a hash bucket of the order ID,
   quarantine by ``batch_id`` and gold by ``order_year``.  An upsert rewrites only the partitions it touches with
@@ -83,11 +84,14 @@ class Warehouse:
     # ------------------------------------------------------------ bronze
 
     def bronze(self, table: str) -> DataFrame:
-        """The delivered rows of a bronze table plus every appended batch.
+        """The delivered rows of a bronze table plus every batch whose load was completed.
 
         Columns added by later loads read as NULL for older rows.
         """
-        parts = [df for df in (self._seed(table), self.appended_bronze(table)) if df is not None]
+        appended = self.appended_bronze(table)
+        if appended is not None:
+            appended = appended.where(F.col("batch_id") <= self.newest_load(table))
+        parts = [df for df in (self._seed(table), appended) if df is not None]
         if not parts:
             return self.spark.createDataFrame([], bronze_ddl(table))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -103,8 +107,25 @@ class Warehouse:
         (rows.drop("batch_id").hint("rebalance").write.mode("overwrite")
          .parquet(self.path("bronze", table, f"batch_id={batch_id}")))
 
+    def loaded_files(self, table: str) -> DataFrame | None:
+        """Files of completed loads: ``file_path``, ``file_modification_time``, ``batch_id``."""
+        return self._read(self.path("loaded", table))
+
+    def newest_load(self, table: str) -> int:
+        """The batch of the last completed load, -1 before the first."""
+        loaded = self.loaded_files(table)
+        newest = None if loaded is None else loaded.agg(F.max("batch_id")).first()[0]
+        return -1 if newest is None else int(newest)
+
+    def record_load(self, table: str, files: DataFrame, batch_id: int) -> None:
+        """Complete a load: its bronze rows count from here on, and its files are not new any more."""
+        (files.select(F.col("path").alias("file_path"), F.col("modification_time").alias("file_modification_time"))
+         .write.mode("overwrite").parquet(self.path("loaded", table, f"batch_id={batch_id}")))
+
     def rejected(self, table: str) -> DataFrame | None:
-        return self._read(self.path("rejected", table))
+        """The rejected records of all completed loads."""
+        df = self._read(self.path("rejected", table))
+        return None if df is None else df.where(F.col("batch_id") <= self.newest_load(table))
 
     def write_rejected(self, table: str, rows: DataFrame, batch_id: int) -> None:
         (rows.drop("batch_id").write.mode("overwrite")

@@ -205,6 +205,42 @@ def test_bronze_load_appends_once_and_evolves_schema(spark):
     assert wh.bronze("raw_orders").where(F.col("gift_wrap").isNull()).count() == 4
 
 
+def test_a_stopped_load_loses_and_repeats_nothing(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    wh = Warehouse(spark, os.path.join(root, "wh"))
+    listing = _listing(spark, [("/l/products/a.csv", b'Product ID,State\nP1,Ohio\nP2,"O"hio"\n'), ("/l/products/b.csv", b"")])
+
+    def stop(*_):
+        raise InterruptedError
+
+    for step in ("write_rejected", "record_load"):
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, step, stop)
+            with pytest.raises(InterruptedError):
+                ingest.load_files(wh, "raw_products", listing)
+        assert wh.bronze("raw_products").count() == 0
+    assert [r["product_id"] for r in ingest.load_files(wh, "raw_products", listing).collect()] == ["P1"]
+    # The file without any record counts as loaded, too.
+    assert ingest.load_files(wh, "raw_products", listing) is None
+    assert [(r["batch_id"], r["record"]) for r in wh.rejected("raw_products").collect()] == [(0, 'P2,"O"hio"')]
+
+
+def test_damaged_workbooks_are_reported_and_the_others_load(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    wh = Warehouse(spark, os.path.join(root, "wh"))
+    good = _workbook({"Sheet1": [["Customer ID", "City", "City"], ["C-1", "Bern", "Rome"]]}, shared=True)
+    # Made-up damage: flipped bytes inside the packed sheet, a cut file, a missing sheet.
+    flipped = bytearray(good)
+    start = flipped.index(b"xl/worksheets/")
+    flipped[start + 40 : start + 60] = bytes(b ^ 0xFF for b in flipped[start + 40 : start + 60])
+    bad = {"flipped": bytes(flipped), "cut": good[: len(good) // 2], "empty": b"", "other": _workbook({"Data": [["Customer ID"]]}, shared=False)}
+    listing = _listing(spark, [("/l/customers/good.xlsx", good), *((f"/l/customers/{n}.xlsx", b) for n, b in bad.items())])
+    rows = ingest.load_files(wh, "raw_customers", listing).collect()
+    assert [(r["customer_id"], r["city"]) for r in rows] == [("C-1", "Bern")]
+    rejected = wh.rejected("raw_customers").collect()
+    assert sorted(r["path"] for r in rejected) == sorted(f"/l/customers/{n}.xlsx" for n in bad)
+
+
 def test_fixed_schema_load_rescues_unknown_fields(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
     seed = _bronze_seed(spark, root)
