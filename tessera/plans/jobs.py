@@ -37,6 +37,7 @@ from tessera.schemas import (
     SILVER_SCHEMA,
     struct_type,
 )
+from tessera.session import checkpoint_root
 
 CUSTOMERS_TABLE = "silver/customers_enriched"
 PRODUCTS_TABLE = "silver/products_enriched"
@@ -264,6 +265,22 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     return sorted({m for m, _ in touched})
 
 
+def upsert_months(wh: Warehouse, name: str, source: DataFrame, key: str = "order_id",
+                  month: str = "year_month") -> list[str]:
+    """Upsert ``source`` into table ``name``, partitioned by month, whatever its other columns are.
+
+    Only months that receive a row, or hold one that ``source`` replaces, are rewritten.  The
+    table takes its columns from ``source`` when it is first written.  Returns those months.
+    """
+    checkpoint_root(wh.spark)
+    source = source.checkpoint(eager=True)
+    stored = wh.read_partitioned(name, source.schema)
+    touched = sorted(r[0] for r in upsert.affected_partitions(stored, source, key, month).collect())
+    merged = upsert.upsert(stored.where(F.col(month).isin(touched)), source, [key])
+    wh.replace_partitions(name, merged, month, touched)
+    return touched
+
+
 def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False,
                       clock: Clock = None) -> tuple[RunResult, DataFrame | None]:
     """Type, validate, enrich and deduplicate bronze order batches into silver orders.

@@ -419,6 +419,8 @@ def replay_batches_incremental(spark: SparkSession, tables_dir: str) -> DataFram
 # Lateness bands of an order line: days from its order date to its load.
 LATENESS_BANDS = [(30, "0-30 days"), (90, "31-90 days"), (365, "91-365 days")]
 LATEST_BAND = "over 365 days"
+# An order dated after its load is not late but misdated.
+FUTURE_BAND = "dated after load"
 
 
 def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,6 +434,7 @@ def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     band = F.lit(LATEST_BAND)
     for limit, name in reversed(LATENESS_BANDS):
         band = F.when(days <= limit, F.lit(name)).otherwise(band)
+    band = F.when(days < 0, F.lit(FUTURE_BAND)).otherwise(band)
     return lines.withColumn("lateness_band", band).groupBy("batch_id", "lateness_band").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("profit").cast(TOTAL).alias("profit"),

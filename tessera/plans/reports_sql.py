@@ -440,7 +440,8 @@ FROM c GROUP BY key_value, batch_id HAVING count(*) > 1
 LATE_ORDER_LINES_SQL = "WITH " + _ORDER_CTES + """,
 banded AS (
   SELECT batch_id, profit,
-    CASE WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 30 THEN '0-30 days'
+    CASE WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) < 0 THEN 'dated after load'
+         WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 30 THEN '0-30 days'
          WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 90 THEN '31-90 days'
          WHEN date_diff('day', CAST(order_date AS DATE), CAST(timezone('UTC', ingestion_timestamp) AS DATE)) <= 365 THEN '91-365 days'
          ELSE 'over 365 days' END AS lateness_band

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregate, incremental, layout
-from tessera.plans import ingest, jobs
+from tessera.plans import ingest, jobs, reports
 from tessera.plans.warehouse import Warehouse
 from tessera.schemas import CONTROL_COLUMNS, SILVER_ORDERS
 from tessera.session import read_table, work_dir
@@ -86,6 +86,16 @@ def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.silver_orders(wh).select(*SILVER_ORDERS)
 
 
+def upsert_partition_pruned(spark: SparkSession, tables_dir: str, split: int = 17) -> DataFrame:
+    """A month-partitioned order table of the batches up to ``split`` after the later batches came in."""
+    wh = new_warehouse(spark, tables_dir, "order-months")
+    earlier = reports.silver_orders_from(spark, tables_dir, hi=split)
+    later = reports.silver_orders_from(spark, tables_dir, lo=split + 1)
+    for source in (earlier, later):
+        jobs.upsert_months(wh, "order_months", source)
+    return wh.read_partitioned("order_months", later.schema).select(*SILVER_ORDERS)
+
+
 def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The control table after incremental runs of the three silver jobs."""
     wh = new_warehouse(spark, tables_dir, "watermarks")

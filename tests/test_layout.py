@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import enrich, incremental, layout
+from tessera.plans import jobs
 from tessera.plans.warehouse import Warehouse
 
 
@@ -44,3 +45,18 @@ def test_delivered_tables_are_found_behind_any_kind_of_path(spark, tmp_path):
         wh = Warehouse(spark, str(tmp_path / "wh"), seed_dir=folder)
         assert wh.bronze("raw_orders").count() == 3
         assert wh.bronze("raw_products").count() == 0
+
+
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = lambda *r: spark.createDataFrame(r, "order_id string, profit int, year_month string")
+    files = lambda month: {p.name for p in (tmp_path / "orders" / f"year_month={month}").glob("*.parquet")}
+    first = rows(("A", 1, "2024-01"), ("B", 2, "2024-02"), ("C", 3, "2024-03"), ("D", 4, "2024-03"))
+    assert jobs.upsert_months(wh, "orders", first) == ["2024-01", "2024-02", "2024-03"]
+    untouched = files("2024-01")
+    # B leaves its month, which is empty then, for that of C and D; E is new.
+    assert jobs.upsert_months(wh, "orders", rows(("B", 5, "2024-03"), ("E", 6, "2024-04"))) == ["2024-02", "2024-03", "2024-04"]
+    assert files("2024-01") == untouched
+    stored = sorted(tuple(r) for r in wh.read_partitioned("orders", first.schema).collect())
+    assert stored == [("A", 1, "2024-01"), ("B", 5, "2024-03"), ("C", 3, "2024-03"), ("D", 4, "2024-03"), ("E", 6, "2024-04")]
+    assert jobs.upsert_months(wh, "orders", first.limit(0)) == []
