@@ -49,19 +49,41 @@ def _similarity(left: str, right: str) -> Column:
     return common / (F.size(left) + F.size(right) - common)
 
 
-def _windows(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Item-sized windows of documents, wherever a shingle of an item lies as it does in the item.
+def _candidate_starts(places: str, size: str, length: str, similarity: float) -> Column:
+    """Starts of the windows that hold enough of the given places to be as similar as asked for.
 
-    A window as similar as asked for shares most of its shingles with the item, so none is missed.
-    Windows that reach over an end of the document are cut there.
+    ``places`` are the sorted places of a document that hold a shingle of some item of ``size``
+    shingles.  A window that starts at any other place is no more similar than the one that starts
+    at the next of them, so only these starts count.  Windows that reach over the start of the
+    document are cut there and end at one of the places, for the same reason.
     """
-    places = items.select(F.posexplode("shingles").alias("offset", "shingle"), F.size("shingles").alias("size")).distinct()
+    # Common shingles over those in either reach the similarity only from this many common ones on.
+    least = lambda held: F.ceil((held + F.col(size)) * (similarity / (1 + similarity)) - 1e-6).cast("int")
+    held = lambda p: F.least(F.col(size), F.col(length) - p)
+    inner = F.filter(places, lambda p, i: F.get(F.col(places), i + least(held(p)) - 1) < p + F.col(size))
+    cut = F.filter(places, lambda p, i: (p + 1 < F.col(size)) & (i + 1 >= least(p + 1)))
+    return F.concat(F.transform(cut, lambda p: p + 1 - F.col(size)), inner)
+
+
+def _windows(documents: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """Item-sized windows of documents that hold enough shingles of items, in whatever order.
+
+    Windows that reach over an end of the document are cut there.  The shingles are first looked
+    up alone, and only documents with such windows are then cut into them.
+    """
+    marks = items.select(F.explode("shingles").alias("shingle"), F.size("shingles").alias("size")).distinct()
+    row = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+    texts = documents.select("doc_id", "text", *row)
+    shingles = _shingles(F.coalesce("text", F.lit(""))).alias("shingles")
     # The outer form keeps Spark from testing for empty texts first, which would hash every text twice.
-    spread = documents.select("doc_id", "shingles", F.posexplode_outer("shingles").alias("place", "shingle"))
-    start = F.col("place") - F.col("offset")
-    first = F.greatest(start, F.lit(0))
-    hits = spread.join(F.broadcast(places), "shingle").select("doc_id", start.alias("start"), "size", F.slice("shingles", first + 1, F.col("size") + start - first).alias("window"))
-    return hits.groupBy("doc_id", "start", "size").agg(F.first("window").alias("window"))
+    spread = texts.select("id_hash", "text_hash", shingles).select("id_hash", "text_hash", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("place", "shingle"))
+    marked = spread.join(F.broadcast(marks), "shingle").groupBy("id_hash", "text_hash", "size", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    starts = marked.select("id_hash", "text_hash", "size", _candidate_starts("places", "size", "length", similarity).alias("starts")).where(F.size("starts") > 0)
+    sized = starts.groupBy("id_hash", "text_hash").agg(F.collect_list(F.struct("size", "starts")).alias("sized"))
+    held = texts.join(sized, ["id_hash", "text_hash"]).select("doc_id", "sized", shingles)
+    each = held.select("doc_id", "shingles", F.inline("sized")).select("doc_id", "shingles", "size", F.explode("starts").alias("start"))
+    first = F.greatest("start", F.lit(0))
+    return each.select("doc_id", "start", "size", F.slice("shingles", first + 1, F.col("size") + F.col("start") - first).alias("window"))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
@@ -78,13 +100,12 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
     hold nothing and match nothing; rows that repeat a document or item give one row.
     """
     items = benchmark.select("item_id", _shingles(F.coalesce("text", F.lit(""))).alias("shingles")).where(F.size("shingles") > 0)
-    texts = documents.select("doc_id", _shingles(F.coalesce("text", F.lit(""))).alias("shingles"))
     total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     groups = 1 + total // BROADCAST_SHINGLES
     found = []
     for group in range(groups):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group)
-        windows = _windows(texts, part).withColumn("window_bits", _simhash(F.col("window")))
+        windows = _windows(documents, part, similarity).withColumn("window_bits", _simhash(F.col("window")))
         filed = part.withColumn("item_bits", _simhash(F.col("shingles"))).select("item_id", "shingles", "item_bits", F.size("shingles").alias("size"), _blocks("item_bits", radius))
         probes = windows.select("*", _blocks("window_bits", radius))
         bits = F.bit_count(F.col("window_bits").bitwiseXOR(F.col("item_bits")))

@@ -79,6 +79,20 @@ def test_passages_equal_brute_force(spark):
     assert decontamination.benchmark_passages(table, benchmark.limit(0)).count() == 0
 
 
+def test_passages_whose_parts_changed_order_are_found(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [words(n) for n in (45, 59, 120, 300) for _ in range(3)]
+    swapped = [item[len(item) // 2 :] + item[: len(item) // 2] for item in items]
+    # With text on both sides, at the start and at the end of a document.
+    docs = [before + passage + after for passage in swapped for before, after in ((words(40), words(40)), ([], words(40)), (words(40), []))]
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(table, benchmark).collect()}
+    assert found == {(i, i // 3) for i in range(len(docs))}
+    assert decontamination.without_benchmark(table, benchmark).count() == 0
+
+
 def test_vector_links_equal_brute_force_over_several_shards(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
