@@ -1,4 +1,4 @@
-"""What several text operators share: held-out folds, training samples, texts in bounded groups."""
+"""What several text operators share: held-out folds, training samples, row keys, texts in bounded groups."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def row_key(rows: DataFrame) -> Column:
+    """A key for each ``doc_id`` and text, never null: it tells rows apart whose id is missing or reused."""
+    return F.struct(F.xxhash64(rows["doc_id"]).alias("id_hash"), F.xxhash64(rows["text"]).alias("text_hash"))
+
+
 def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Texts in groups of about CHUNK_CHARS characters, each text whole; null becomes empty."""
     group, chars = [], 0

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tessera.llm.common import row_key
 from tessera.operators.components import connected_components
 from tessera.session import checkpoint_root, read_table
 
@@ -195,6 +196,18 @@ def _shared_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     return prints.select("a", value(far)).join(least, "value").where("a != b").select("a", "b").distinct()
 
 
+def _grouped(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """The ``doc_id``, ``row`` key, fingerprint ``fp``, ``component`` and ``component_id`` of every document."""
+    checkpoint_root(documents.sparkSession)
+    hashed = documents.select("doc_id", row_key(documents).alias("row"), fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
+    prints = hashed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
+    reached = connected_components(fingerprint_links(prints.select("fp"), distance))
+    groups = prints.join(reached, prints["fp"] == reached["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    labelled = groups.join(least, "component").select("fp", "component", "component_id").checkpoint()
+    return hashed.join(labelled, "fp")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``distance`` bits.
 
@@ -202,23 +215,18 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, di
     ``doc_id`` of the group), a row per input row.  Null and wordless texts all have fingerprint
     zero and are linked like any other.  Documents of equal fingerprint are searched as one.
     """
-    checkpoint_root(documents.sparkSession)
-    hashed = documents.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
-    prints = hashed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    reached = connected_components(fingerprint_links(prints.select("fp"), distance))
-    groups = prints.join(reached, prints["fp"] == reached["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
-    least = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    labelled = groups.join(least, "component").select("fp", "component_id").checkpoint()
-    return hashed.join(labelled, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = _grouped(documents, shingle_words, distance)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def first_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """One document of each group of near-duplicates, the one of smallest ``doc_id``, with all its columns.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without one are left out.
+    Rows without a ``doc_id`` come last.  Rows that share one are told apart by their texts.
     """
-    kept = near_duplicates(documents, shingle_words, distance).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = _grouped(documents, shingle_words, distance).groupBy("component").agg(F.min(order).alias("least")).select(F.col("least.row").alias("kept_row"))
+    return documents.join(kept, row_key(documents) == kept["kept_row"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

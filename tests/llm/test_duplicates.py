@@ -51,6 +51,15 @@ def test_odd_documents_get_defined_groups(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unique_texts_stay_where_ids_are_missing_or_reused(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(50)) for _ in range(6)]
+    ids = [None, None, None, 4, 4, 5]
+    rows = [*zip(ids, texts), (None, texts[0]), (4, texts[3]), (None, texts[5]), (9, texts[4])]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(zip(ids, texts))
+
+
 def test_passages_equal_brute_force(spark):
     rng = random.Random(4)
     words = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
