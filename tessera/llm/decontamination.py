@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.common import row_key
 from tessera.session import read_table
 
 SHINGLE_WORDS = 5
@@ -72,18 +73,37 @@ def _windows(documents: DataFrame, items: DataFrame, similarity: float) -> DataF
     up alone, and only documents with such windows are then cut into them.
     """
     marks = items.select(F.explode("shingles").alias("shingle"), F.size("shingles").alias("size")).distinct()
-    row = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
-    texts = documents.select("doc_id", "text", *row)
+    texts = documents.select("doc_id", "text", row_key(documents).alias("row"))
     shingles = _shingles(F.coalesce("text", F.lit(""))).alias("shingles")
     # The outer form keeps Spark from testing for empty texts first, which would hash every text twice.
-    spread = texts.select("id_hash", "text_hash", shingles).select("id_hash", "text_hash", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("place", "shingle"))
-    marked = spread.join(F.broadcast(marks), "shingle").groupBy("id_hash", "text_hash", "size", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    starts = marked.select("id_hash", "text_hash", "size", _candidate_starts("places", "size", "length", similarity).alias("starts")).where(F.size("starts") > 0)
-    sized = starts.groupBy("id_hash", "text_hash").agg(F.collect_list(F.struct("size", "starts")).alias("sized"))
-    held = texts.join(sized, ["id_hash", "text_hash"]).select("doc_id", "sized", shingles)
-    each = held.select("doc_id", "shingles", F.inline("sized")).select("doc_id", "shingles", "size", F.explode("starts").alias("start"))
+    spread = texts.select("row", shingles).select("row", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("place", "shingle"))
+    marked = spread.join(F.broadcast(marks), "shingle").groupBy("row", "size", "length").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    starts = marked.select("row", "size", _candidate_starts("places", "size", "length", similarity).alias("starts")).where(F.size("starts") > 0)
+    sized = starts.groupBy("row").agg(F.collect_list(F.struct("size", "starts")).alias("sized"))
+    held = texts.join(sized, "row").select("row", "doc_id", "sized", shingles)
+    each = held.select("row", "doc_id", "shingles", F.inline("sized")).select("row", "doc_id", "shingles", "size", F.explode("starts").alias("start"))
     first = F.greatest("start", F.lit(0))
-    return each.select("doc_id", "start", "size", F.slice("shingles", first + 1, F.col("size") + F.col("start") - first).alias("window"))
+    return each.select("row", "doc_id", "start", "size", F.slice("shingles", first + 1, F.col("size") + F.col("start") - first).alias("window"))
+
+
+def _matches(documents: DataFrame, benchmark: DataFrame, similarity: float, radius: int) -> DataFrame:
+    """Every window that repeats an item, with the ``row`` key of its document."""
+    items = benchmark.select("item_id", _shingles(F.coalesce("text", F.lit(""))).alias("shingles")).where(F.size("shingles") > 0)
+    items = items.withColumn("item_hash", F.xxhash64("item_id", "shingles"))
+    total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    groups = 1 + total // BROADCAST_SHINGLES
+    found = []
+    for group in range(groups):
+        part = items.where(F.pmod("item_hash", F.lit(groups)) == group)
+        windows = _windows(documents, part, similarity).withColumn("window_bits", _simhash(F.col("window")))
+        filed = part.withColumn("item_bits", _simhash(F.col("shingles"))).select("item_id", "item_hash", "shingles", "item_bits", F.size("shingles").alias("size"), _blocks("item_bits", radius))
+        probes = windows.select("*", _blocks("window_bits", radius))
+        bits = F.bit_count(F.col("window_bits").bitwiseXOR(F.col("item_bits")))
+        near = probes.join(filed, ["size", "block", "value"]).where(bits <= radius)
+        # Ids may be missing or reused, so texts are told apart by their hashes until they are compared.
+        near = near.groupBy("row", "doc_id", "item_id", "item_hash", "start").agg(F.first("window").alias("window"), F.first("shingles").alias("shingles"), F.first(bits).alias("differing_bits"))
+        found.append(near.withColumn("similarity", _similarity("window", "shingles")).where(F.col("similarity") >= similarity))
+    return reduce(DataFrame.union, found)
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
@@ -99,27 +119,15 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
     and item.  Case and punctuation do not matter.  Null texts and those of fewer than five words
     hold nothing and match nothing; rows that repeat a document or item give one row.
     """
-    items = benchmark.select("item_id", _shingles(F.coalesce("text", F.lit(""))).alias("shingles")).where(F.size("shingles") > 0)
-    total = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    groups = 1 + total // BROADCAST_SHINGLES
-    found = []
-    for group in range(groups):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group)
-        windows = _windows(documents, part, similarity).withColumn("window_bits", _simhash(F.col("window")))
-        filed = part.withColumn("item_bits", _simhash(F.col("shingles"))).select("item_id", "shingles", "item_bits", F.size("shingles").alias("size"), _blocks("item_bits", radius))
-        probes = windows.select("*", _blocks("window_bits", radius))
-        bits = F.bit_count(F.col("window_bits").bitwiseXOR(F.col("item_bits")))
-        near = probes.join(filed, ["size", "block", "value"]).where(bits <= radius)
-        near = near.groupBy("doc_id", "item_id", "start").agg(F.first("window").alias("window"), F.first("shingles").alias("shingles"), F.first(bits).alias("differing_bits"))
-        found.append(near.withColumn("similarity", _similarity("window", "shingles")).where(F.col("similarity") >= similarity))
     best = F.max_by(F.struct("start", "differing_bits"), F.struct("similarity", -F.col("start"))).alias("best")
-    passages = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best, F.max("similarity").alias("similarity"))
+    passages = _matches(documents, benchmark, similarity, radius).groupBy("doc_id", "item_id").agg(best, F.max("similarity").alias("similarity"))
     return passages.select("doc_id", "item_id", F.greatest("best.start", F.lit(0)).alias("first_word"), "best.differing_bits", "similarity")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return documents.join(benchmark_passages(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark passage, with all their columns; each row is judged by its own text."""
+    held = _matches(documents, benchmark, SIMILARITY, RADIUS).select(F.col("row").alias("held_row")).distinct()
+    return documents.join(held, row_key(documents) == held["held_row"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

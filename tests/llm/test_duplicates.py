@@ -102,6 +102,22 @@ def test_passages_whose_parts_changed_order_are_found(spark):
     assert decontamination.without_benchmark(table, benchmark).count() == 0
 
 
+def test_texts_and_items_with_missing_or_reused_ids_are_judged_apart(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [words(50) for _ in range(12)]
+    # They share much with an item, but are not similar enough.
+    close = [item[:36] + words(14) for item in items]
+    text = " ".join
+    docs = [(i % 3 or None, text(d)) for i, d in enumerate(items + close)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i % 2 or None, text(d)) for i, d in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(table, benchmark).collect()}
+    assert found == {(i % 3 or None, i % 2 or None) for i in range(12)}
+    kept = decontamination.without_benchmark(table, benchmark)
+    assert sorted(r.text for r in kept.collect()) == sorted(map(text, close))
+
+
 def test_vector_links_equal_brute_force_over_several_shards(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
