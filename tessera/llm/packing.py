@@ -21,9 +21,12 @@ from tessera.session import checkpoint_root, read_table
 
 END_OF_DOCUMENT = bytes(4)  # token id 0, as the 32-bit number that ends each document
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 STOPS = ".,;:!?"
-LAST_LATIN = "ɏ"
+LAST_LATIN = "ÿ"
+#: Byte-level models write bytes as characters: printable ones as they are, the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 0x100 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
 class Capacity(NamedTuple):
@@ -43,14 +46,15 @@ class WordIds(dict):
 
     The tokenizer drops white space and never merges across it, so a text's ids are those of its
     words.  It also parts letters from the stops after them and ignores case, so fewer words need
-    the library.
+    the library, and words of Latin letters can go to its model without being normalised first.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        library = Tokenizer.from_str(tokenizer)
+        self.encode, self.merge = library.encode, library.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -58,8 +62,13 @@ class WordIds(dict):
         stem = word.rstrip(STOPS)
         if stem != word and stem and stem[-1].isalpha() and stem[-1] <= LAST_LATIN:
             ids = self[stem] + self[word[len(stem) :]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif word.isalpha() and max(word) <= LAST_LATIN:
+            lower = word.lower()
+            if lower != word:
+                ids = self[lower]
+            else:
+                characters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+                ids = array("I", [token.id for token in self.merge(characters)]).tobytes()
         else:
             ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids

@@ -78,3 +78,11 @@ def test_equal_lengths_are_placed_as_one_by_one():
         for r in range(end - rank):
             used[first + r // each] += length
     assert sorted(used.values()) == sorted(100 - room[0] for room in rooms)
+
+
+def test_word_ids_equal_the_library(tokenizer):
+    library, words = Tokenizer.from_str(tokenizer), packing.WordIds(tokenizer)
+    letters = random.Random(9)
+    texts = ["".join(letters.choice("abcTHEing éßÀñªµÿĀ.,'!s\n\t 7<|>́") for _ in range(letters.randint(0, 40))) for _ in range(4000)]
+    for text in texts:
+        assert np.frombuffer(words.of_text(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids, text
