@@ -59,14 +59,16 @@ PRODUCTS_SCHEMA = struct_type(
     "ingestion_timestamp timestamp, processing_timestamp timestamp, source_batch_id bigint, "
     "key_bucket int")
 # Silver orders also store the row ID of the line they came from, which
-# decides between two lines of one order in the same batch, and are
-# partitioned by month and then by a hash bucket of the order ID.
+# decides between two lines of one order in the same batch, and the keys of
+# its product and customer, by which later changes of those find the order.
+# They are partitioned by month and then by a hash bucket of the order ID.
 ORDER_BUCKET = "order_bucket"
 ORDER_PARTITIONS = ["year_month", ORDER_BUCKET]
 ORDERS_SCHEMA = struct_type(
     "order_id string, order_date timestamp, order_year int, year_month string, "
     "category string, sub_category string, customer_name string, country string, "
-    "profit decimal(10,2), source_batch_id bigint, source_row_id int, order_bucket int")
+    "profit decimal(10,2), source_batch_id bigint, source_row_id int, product_id string, "
+    "customer_id string, order_bucket int")
 ORDER_ROWS_SCHEMA = StructType([f for f in ORDERS_SCHEMA.fields if f.name != ORDER_BUCKET])
 QUARANTINE_SCHEMA = struct_type(
     "row_id int, quarantine_reason string, severity_level string, file_path string, "
@@ -204,7 +206,11 @@ def order_rows_for_batches(flagged: DataFrame, products: DataFrame,
                            customers: DataFrame) -> DataFrame:
     """Silver order rows (with ``source_row_id``) from flagged lines of some batches."""
     valid = quality.valid_rows(flagged).select(*sales.VALID_ORDER_COLUMNS)
-    lines = sales.enrich_lines(sales.latest_order_lines(valid), products, customers)
+    return stored_order_rows(sales.enrich_lines(sales.latest_order_lines(valid), products, customers))
+
+
+def stored_order_rows(lines: DataFrame) -> DataFrame:
+    """Enriched lines, one per order, as rows of the silver order table."""
     return quality.conform_to_schema(lines, ORDER_ROWS_SCHEMA, {
         "source_batch_id": F.col("batch_id"), "source_row_id": F.col("row_id"),
     })
@@ -265,6 +271,25 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     return sorted({m for m, _ in touched})
 
 
+def replace_orders(wh: Warehouse, before: DataFrame, after: DataFrame) -> list[str]:
+    """Put the rows ``after`` in place of the stored orders ``before``; orders without a new row go.
+
+    Both are checkpointed rows of silver orders, and every order of ``after`` is in ``before``.
+    Only the partitions that hold a row of either are rewritten, and their gold groups are
+    logged for ``run_gold``.  Returns the touched months.
+    """
+    after = after.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets)).select(*ORDERS_SCHEMA.fieldNames())
+    touched = sorted(tuple(r) for r in before.select(*ORDER_PARTITIONS).union(after.select(*ORDER_PARTITIONS)).distinct().collect())
+    if not touched:
+        return []
+    stored = silver_orders(wh).where(_partition_key(ORDER_PARTITIONS).isin([f"{m}|{b}" for m, b in touched]))
+    kept = stored.join(_keys_side(before, ["order_id"]), "order_id", "left_anti")
+    changed = before.select(*GOLD_GRAIN).union(after.select(*GOLD_GRAIN)).distinct()
+    wh.append_version(CHANGES_TABLE, changed, wh.latest_version(CHANGES_TABLE) + 1)
+    wh.replace_partitions(ORDERS_TABLE, kept.unionByName(after), ORDER_PARTITIONS, touched)
+    return sorted({m for m, _ in touched})
+
+
 def upsert_months(wh: Warehouse, name: str, source: DataFrame, key: str = "order_id",
                   month: str = "year_month") -> list[str]:
     """Upsert ``source`` into table ``name``, partitioned by month, whatever its other columns are.

@@ -13,22 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import aggregate, incremental, layout
-from tessera.plans import ingest, jobs, reports
+from tessera.plans import corrections, ingest, jobs, reports, sales
 from tessera.plans.warehouse import Warehouse
-from tessera.schemas import CONTROL_COLUMNS, SILVER_ORDERS
+from tessera.schemas import BRONZE_TABLES, CONTROL_COLUMNS, SILVER_ORDERS
 from tessera.session import read_table, work_dir
 from tessera.streaming.orders import stream_orders_to_silver
 
-CUSTOMER_COLUMNS = [
-    "customer_id", "customer_name", "first_name", "last_name", "email", "phone", "address",
-    "segment", "country", "city", "state", "postal_code", "region", "file_path",
-    "ingestion_timestamp", "processing_timestamp", "source_batch_id",
-]
-PRODUCT_COLUMNS = [
-    "product_id", "category", "sub_category", "product_name", "state", "price_per_product",
-    "file_path", "ingestion_timestamp", "processing_timestamp", "source_batch_id",
-]
-
 
 def new_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
     """A warehouse whose bronze tables and control table start as the delivered ones."""
@@ -64,7 +54,7 @@ def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     if done >= 0:
         jobs.run_silver_customers(wh, start=0, end=done)
     jobs.run_silver_customers(wh)
-    return jobs.silver_customers(wh).select(*CUSTOMER_COLUMNS)
+    return jobs.silver_customers(wh).select(*sales.CUSTOMER_OUTPUT)
 
 
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +64,7 @@ def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     if done >= 0:
         jobs.run_silver_products(wh, start=0, end=done)
     jobs.run_silver_products(wh)
-    return jobs.silver_products(wh).select(*PRODUCT_COLUMNS)
+    return jobs.silver_products(wh).select(*sales.PRODUCT_OUTPUT)
 
 
 def silver_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,6 +160,46 @@ def orders_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.silver_orders(wh).select(*SILVER_ORDERS)
 
 
+def filled_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
+    """A warehouse that owns its bronze tables, with silver and gold built from all their batches."""
+    wh = Warehouse(spark, work_dir(spark, label))
+    for table in BRONZE_TABLES:
+        wh.adopt_bronze(table, read_table(spark, tables_dir, table))
+    jobs.run_silver_customers(wh, refresh=True)
+    jobs.run_silver_products(wh, refresh=True)
+    jobs.run_silver_orders(wh, refresh=True)
+    jobs.run_gold(wh)
+    return wh
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str, batch: int = 15) -> DataFrame:
+    """What taking order batch ``batch`` back does to the orders whose stored row came from it."""
+    return corrections.withdraw_batch(filled_warehouse(spark, tables_dir, "withdraw"), batch)
+
+
+def erase_customers(spark: SparkSession, tables_dir: str,
+                    customer_ids: tuple[str, ...] = ("CU-00000001", "CU-00000002")) -> DataFrame:
+    """Gold after the personal data of some customers was erased from all tables."""
+    wh = filled_warehouse(spark, tables_dir, "erase")
+    corrections.erase_customers(wh, list(customer_ids))
+    return jobs.gold(wh)
+
+
+def refresh_order_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose product or customer values changed since the orders were loaded, brought up to date.
+
+    The orders start with the values that were known when their batch came.
+    """
+    wh = new_warehouse(spark, tables_dir, "refresh-dimensions")
+    jobs.run_silver_customers(wh, refresh=True)
+    jobs.run_silver_products(wh, refresh=True)
+    tables = [read_table(spark, tables_dir, t) for t in BRONZE_TABLES]
+    lines = sales.lines_as_loaded(sales.valid_orders(tables[0]), *tables[1:])
+    jobs.upsert_orders(wh, jobs.stored_order_rows(lines).checkpoint())
+    jobs.run_gold(wh)
+    return corrections.refresh_order_dimensions(wh)
+
+
 def refresh_all(wh: Warehouse, listing: DataFrame, clock=None) -> None:
     """Load waiting landing files, then bring silver and gold up to date, in order.
 

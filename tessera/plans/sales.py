@@ -175,9 +175,8 @@ def join_as_of(lines: DataFrame, versions: DataFrame, key: str, columns: list[st
     return line.join(side, cond, "left").select("l.*", *[F.col(f"d.{c}") for c in columns])
 
 
-def build_gold_as_loaded(valid: DataFrame, raw_products: DataFrame,
-                         raw_customers: DataFrame) -> DataFrame:
-    """Gold as batch-by-batch runs leave it: each order's newest valid line, enriched
+def lines_as_loaded(valid: DataFrame, raw_products: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Orders as batch-by-batch runs leave them: each order's newest valid line, enriched
     with the dimensions as they stood after that line's batch."""
     products = dimension_versions(
         product_rows(raw_products), "product_id",
@@ -188,7 +187,13 @@ def build_gold_as_loaded(valid: DataFrame, raw_products: DataFrame,
     lines = latest_order_lines(valid)
     lines = join_as_of(lines, products, "product_id", ["category", "sub_category"])
     lines = join_as_of(lines, customers, "customer_id", ["customer_name", "country"])
-    return build_gold(silver_order_rows(enrich.fill_unknown_members(lines, UNKNOWN_MEMBERS)))
+    return enrich.fill_unknown_members(lines, UNKNOWN_MEMBERS)
+
+
+def build_gold_as_loaded(valid: DataFrame, raw_products: DataFrame,
+                         raw_customers: DataFrame) -> DataFrame:
+    """Gold as batch-by-batch runs leave it."""
+    return build_gold(silver_order_rows(lines_as_loaded(valid, raw_products, raw_customers)))
 
 
 # ------------------------------------------------------------------ gold

@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,20 @@ class Warehouse:
         (rows.drop("batch_id").hint("rebalance").write.mode("overwrite")
          .parquet(self.path("bronze", table, f"batch_id={batch_id}")))
 
+    def adopt_bronze(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the loads of a bronze table that has none yet, one folder per batch."""
+        rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(self.path("bronze", table))
+        files = rows.select("file_path", "file_modification_time", "batch_id").distinct()
+        files.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(self.path("loaded", table))
+
+    def keep_bronze(self, table: str, keep: Column, batches: list[int]) -> None:
+        """Rewrite the loads ``batches`` of a bronze table without the rows for which ``keep`` is not true."""
+        loads = self.appended_bronze(table)
+        if loads is None:
+            raise ValueError(f"{table} has no loads of its own; delivered tables are never changed")
+        rows = loads.where(F.col("batch_id").isin(batches)).where(keep)
+        self.replace_partitions(f"bronze/{table}", rows, "batch_id", batches)
+
     def loaded_files(self, table: str) -> DataFrame | None:
         """Files of completed loads: ``file_path``, ``file_modification_time``, ``batch_id``."""
         return self._read(self.path("loaded", table))
@@ -226,6 +240,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("version") > after).select(*schema.fieldNames())
 
+    def rewrite_versions(self, name: str, concerned: Column, values: dict[str, Column]) -> None:
+        """Give columns new values in all versions of a history table that hold a ``concerned`` row."""
+        df = self._read(self.path(*name.split("/")))
+        if df is not None:
+            versions = [r[0] for r in df.where(concerned).select("version").distinct().collect()]
+            self.replace_partitions(name, df.where(F.col("version").isin(versions)).withColumns(values), "version", versions)
+
     def latest_version(self, name: str) -> int:
         """Newest version of a history table, -1 when it has none."""
         df = self._read(self.path(*name.split("/")))
