@@ -126,15 +126,11 @@ def _bounds(wh: Warehouse, table: str, start, end, refresh: bool):
     newest = incremental.latest_batch(raw)
     if refresh:
         return raw, 0, newest, False
-    mark = incremental.watermark(wh.control(), table)
+    mark = wh.watermark(table)
     lo, hi, backfill = incremental.resolve_range(start, end, mark, newest)
     return raw, lo, hi, backfill
 
 
-def _advance(wh: Warehouse, table: str, batch: int, schema: str = "bronze") -> None:
-    wh.write_control(incremental.advance_watermarks(wh.control(), {table: batch}, schema=schema))
-
-
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -180,7 +176,7 @@ def run_silver_customers(wh: Warehouse, start=None, end=None, refresh: bool = Fa
         rows, "customer_id", CUSTOMER_DIMENSION[1:] + ["file_path", "ingestion_timestamp"])
     _upsert_dimension(wh, CUSTOMERS_TABLE, CUSTOMERS_SCHEMA, source, "customer_id")
     if not backfill:
-        _advance(wh, "raw_customers", hi)
+        wh.advance("raw_customers", hi)
     return RunResult("raw_customers", lo, hi, backfill, True)
 
 
@@ -195,7 +191,7 @@ def run_silver_products(wh: Warehouse, start=None, end=None, refresh: bool = Fal
         rows, "product_id", PRODUCT_DIMENSION[1:] + ["file_path", "ingestion_timestamp"])
     _upsert_dimension(wh, PRODUCTS_TABLE, PRODUCTS_SCHEMA, source, "product_id")
     if not backfill:
-        _advance(wh, "raw_products", hi)
+        wh.advance("raw_products", hi)
     return RunResult("raw_products", lo, hi, backfill, True)
 
 
@@ -240,6 +236,8 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     ``run_gold``.  Returns the touched months.
     """
     source = source.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets))
+    if not wh.exists(ORDERS_TABLE):
+        return replace_orders(wh, source.limit(0), source.drop(ORDER_BUCKET))
     buckets = _distinct_values(source, ORDER_BUCKET)
     target = silver_orders(wh)
     keys = _keys_side(source, ["order_id"])
@@ -274,7 +272,7 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
 def replace_orders(wh: Warehouse, before: DataFrame, after: DataFrame) -> list[str]:
     """Put the rows ``after`` in place of the stored orders ``before``; orders without a new row go.
 
-    Both are checkpointed rows of silver orders, and every order of ``after`` is in ``before``.
+    Both are checkpointed rows of silver orders.  Every order of ``after`` that is stored is in ``before``.
     Only the partitions that hold a row of either are rewritten, and their gold groups are
     logged for ``run_gold``.  Returns the touched months.
     """
@@ -325,7 +323,7 @@ def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False
     quality.require_not_null(computed, SILVER_ORDER_REQUIRED, "silver orders")
     months = upsert_orders(wh, computed)
     if not backfill:
-        _advance(wh, "raw_orders", hi)
+        wh.advance("raw_orders", hi)
     result = RunResult("raw_orders", lo, hi, backfill, True, tuple(months))
     return result, computed.select(*SILVER_ORDERS)
 
@@ -341,7 +339,7 @@ def run_gold(wh: Warehouse) -> RunResult:
     the current silver rows, replace those groups, and drop groups left
     without orders.  The watermark moves last.
     """
-    mark = incremental.watermark(wh.control(), GOLD_SOURCE, schema=SILVER_SCHEMA)
+    mark = wh.watermark(GOLD_SOURCE, SILVER_SCHEMA)
     latest = wh.latest_version(CHANGES_TABLE)
     if mark >= latest and mark != incremental.NEVER_PROCESSED:
         return RunResult(GOLD_SOURCE, mark, latest, False, False)
@@ -361,7 +359,7 @@ def run_gold(wh: Warehouse) -> RunResult:
         recomputed = sales.build_gold(rows.join(side, GOLD_GRAIN, "left_semi"))
         kept = gold(wh).where(F.col("order_year").isin(years)).join(side, GOLD_GRAIN, "left_anti")
         wh.replace_partitions(GOLD_TABLE, kept.unionByName(recomputed), "order_year", years)
-    _advance(wh, GOLD_SOURCE, latest, schema=SILVER_SCHEMA)
+    wh.advance(GOLD_SOURCE, latest, SILVER_SCHEMA)
     return RunResult(GOLD_SOURCE, mark, latest, False, True)
 
 

@@ -2,8 +2,9 @@
 
 Each public function takes a session and the folder holding the tables
 (``raw_orders``, ``raw_products``, ``raw_customers``, ``pipeline_versions``)
-and returns a lazy DataFrame; nothing is written.  The jobs that maintain
-stored tables are in ``tessera.plans.jobs``.
+and returns a lazy DataFrame.  Only dimensions that are joined are computed at once, into
+the checkpoint folder, since they are measured first and used several times.  The jobs that
+maintain stored tables are in ``tessera.plans.jobs``.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tessera.schemas import (
     SILVER_ORDERS,
     TOTAL,
 )
-from tessera.session import read_table
+from tessera.session import checkpoint_root, read_table
 
 
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,9 +290,20 @@ def silver_orders_from(spark: SparkSession, tables_dir: str, lo: int | None = No
         valid = valid.where(F.col("batch_id") >= lo)
     if hi is not None:
         valid = valid.where(F.col("batch_id") <= hi)
-    return sales.build_silver_orders(
-        valid, products_dimension(spark, tables_dir), customers_dimension(spark, tables_dir)
-    )
+    return sales.build_silver_orders(valid, *_joined_dimensions(spark, tables_dir))
+
+
+def _joined_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The keys and joined values of both dimensions, each built once."""
+    checkpoint_root(spark)
+    products = products_dimension(spark, tables_dir).select("product_id", "category", "sub_category")
+    customers = customers_dimension(spark, tables_dir).select("customer_id", "customer_name", "country")
+    return products.checkpoint(), customers.checkpoint()
+
+
+def _order_months(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    """The month of each order's current line among the valid lines that ``where`` keeps."""
+    return sales.latest_order_lines(valid_orders(spark, tables_dir).where(where)).select("order_id", "year_month")
 
 
 def silver_orders_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,16 +323,15 @@ def orders_changed_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("months") >= 2)
     )
-    current = silver_orders_rebuild(spark, tables_dir).select(
-        "order_id", F.col("year_month").alias("current_year_month"))
+    current = _order_months(spark, tables_dir).withColumnRenamed("year_month", "current_year_month")
     return per_order.join(current, "order_id", "left")
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: valid lines whose product or customer is missing from the dimensions."""
-    products = products_dimension(spark, tables_dir).select(
-        "product_id", F.lit(True).alias("__product"))
-    customers = customers_dimension(spark, tables_dir).select(
+    products, customers = _joined_dimensions(spark, tables_dir)
+    products = products.select("product_id", F.lit(True).alias("__product"))
+    customers = customers.select(
         "customer_id", F.lit(True).alias("__customer"),
         F.col("customer_name").isNull().alias("__unnamed"))
     lines = valid_orders(spark, tables_dir).select("batch_id", "product_id", "customer_id")
@@ -337,8 +348,8 @@ def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def affected_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months an upsert of the batches after the order watermark must rewrite."""
     wm = incremental.watermark(_control(spark, tables_dir), "raw_orders")
-    source = silver_orders_from(spark, tables_dir, lo=wm + 1)
-    target = silver_orders_from(spark, tables_dir, hi=wm)
+    source = _order_months(spark, tables_dir, f"batch_id > {wm}")
+    target = _order_months(spark, tables_dir, f"batch_id <= {wm}")
     return upsert.affected_partitions(target, source, "order_id", "year_month")
 
 
@@ -392,7 +403,7 @@ def profit_by_year_line_grain(spark: SparkSession, tables_dir: str) -> DataFrame
 def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total profit of silver orders, gold and each report; all six must agree."""
     silver = silver_orders_rebuild(spark, tables_dir)
-    gold = sales.build_gold(silver)
+    gold = sales.build_gold(silver).checkpoint()  # five totals are taken from it
     reports = {
         "profit_by_year": ["order_year"],
         "profit_by_year_category": ["order_year", "category"],

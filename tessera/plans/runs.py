@@ -25,15 +25,11 @@ def new_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse
     return Warehouse(spark, work_dir(spark, label), seed_dir=tables_dir)
 
 
-def _processed_state(wh: Warehouse, table: str) -> int:
-    return incremental.watermark(wh.control(), table)
-
-
 def bootstrap_dimensions(wh: Warehouse) -> None:
     """Build both dimensions as the earlier runs left them, then run them incrementally."""
     for table, run in (("raw_customers", jobs.run_silver_customers),
                        ("raw_products", jobs.run_silver_products)):
-        done = _processed_state(wh, table)
+        done = wh.watermark(table)
         if done >= 0:
             run(wh, start=0, end=done)
         run(wh)
@@ -41,7 +37,7 @@ def bootstrap_dimensions(wh: Warehouse) -> None:
 
 def bootstrap_orders(wh: Warehouse) -> int:
     """Build silver orders from the batches already processed; returns their watermark."""
-    done = _processed_state(wh, "raw_orders")
+    done = wh.watermark("raw_orders")
     if done >= 0:
         jobs.run_silver_orders(wh, start=0, end=done)
     return done
@@ -50,7 +46,7 @@ def bootstrap_orders(wh: Warehouse) -> int:
 def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customer dimension after an incremental run on top of the earlier state."""
     wh = new_warehouse(spark, tables_dir, "silver-customers")
-    done = _processed_state(wh, "raw_customers")
+    done = wh.watermark("raw_customers")
     if done >= 0:
         jobs.run_silver_customers(wh, start=0, end=done)
     jobs.run_silver_customers(wh)
@@ -60,7 +56,7 @@ def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product dimension after an incremental run on top of the earlier state."""
     wh = new_warehouse(spark, tables_dir, "silver-products")
-    done = _processed_state(wh, "raw_products")
+    done = wh.watermark("raw_products")
     if done >= 0:
         jobs.run_silver_products(wh, start=0, end=done)
     jobs.run_silver_products(wh)

@@ -19,6 +19,7 @@ from tessera.schemas import (
     SILVER_ORDERS,
     UNKNOWN_MEMBERS,
 )
+from tessera.session import checkpoint_root
 
 VALID_ORDER_COLUMNS = [
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
@@ -163,7 +164,8 @@ def join_as_of(lines: DataFrame, versions: DataFrame, key: str, columns: list[st
     equi-join on the key keeps the work per line bounded by that key's
     number of versions.
     """
-    side = versions.select(key, "valid_from", "valid_to", *columns).alias("d")
+    checkpoint_root(lines.sparkSession)
+    side = versions.select(key, "valid_from", "valid_to", *columns).checkpoint().alias("d")
     if enrich.fits_broadcast(side):
         side = F.broadcast(side)
     line = lines.alias("l")

@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.schemas import CONTROL_COLUMNS, bronze_ddl
+from tessera.operators.incremental import NEVER_PROCESSED
+from tessera.schemas import BRONZE_SCHEMA, CONTROL_COLUMNS, PRODUCTION_CATALOG, bronze_ddl
 from tessera.session import checkpoint_root
 
 # Hash buckets of dimension keys, and of order IDs within a month of silver
@@ -166,11 +167,19 @@ class Warehouse:
             self._control_rows = [tuple(r) for r in rows]
         return self.spark.createDataFrame(self._control_rows, CONTROL_SCHEMA)
 
-    def write_control(self, table: DataFrame) -> None:
-        """Publish a new version of the control table."""
+    def watermark(self, table: str, schema: str = BRONZE_SCHEMA) -> int:
+        """The last batch of a table that a job has processed; NEVER_PROCESSED before the first."""
         self.control()
-        rows = [tuple(r) for r in table.select(*CONTROL_COLUMNS).collect()]
-        version = (self._control_version if self._control_version is not None else -1) + 1
+        key = (PRODUCTION_CATALOG, schema, table)
+        return max((int(mark) for *name, mark in self._control_rows if tuple(name) == key and mark is not None),
+                   default=NEVER_PROCESSED)
+
+    def advance(self, table: str, batch: int, schema: str = BRONZE_SCHEMA) -> None:
+        """Publish a new version of the control table, with the given watermark."""
+        self.control()
+        key = (PRODUCTION_CATALOG, schema, table)
+        rows = [*{tuple(row[:3]): row for row in self._control_rows if tuple(row[:3]) != key}.values(), (*key, int(batch))]
+        version = self._control_version + 1
         (self.spark.createDataFrame(rows, CONTROL_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(self.path("control", "pipeline_versions", f"version={version}")))
         self._control_rows, self._control_version = rows, version

@@ -21,8 +21,9 @@ def test_silver_build_broadcasts_dimensions_and_limits_before_the_shuffle(spark,
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
     # One partial window-group limit per deduplication (orders, products, customers),
-    # each below its exchange.
-    assert plan.count("WindowGroupLimit") >= 6
+    # each below its exchange.  The dimensions are built before they are joined.
+    builds = [plan, _plan(reports.products_dimension(spark, sf001)), _plan(reports.customers_dimension(spark, sf001))]
+    assert all(p.count("WindowGroupLimit") >= 2 for p in builds)
     assert "partial_sum" in plan
 
 
