@@ -10,8 +10,8 @@ nothing, and a run with no new batch is a no-op.
 * ``run_silver_orders``: type and flag the lines, replace the batches'
   quarantine rows, enrich and deduplicate the valid lines, upsert them into
   the month-partitioned order table, and log which gold groups changed.
-* ``run_gold``: aggregate the whole silver table on the first run, then
-  recompute only the groups touched by logged changes.
+* ``run_gold``: aggregate the whole silver table on the first run, then add
+  the logged differences, without reading the orders again.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from tessera.schemas import (
     SILVER_ORDER_REQUIRED,
     SILVER_ORDERS,
     SILVER_SCHEMA,
+    TOTAL,
     struct_type,
 )
 from tessera.session import checkpoint_root
@@ -44,6 +45,8 @@ PRODUCTS_TABLE = "silver/products_enriched"
 ORDERS_TABLE = "silver/orders_enriched"
 QUARANTINE_TABLE = "silver/orders_quarantine"
 CHANGES_TABLE = "silver/orders_changes"
+# Versions of the change log whose orders are all in place.
+APPLIED_TABLE = "silver/orders_changes_done"
 GOLD_TABLE = "gold/agg_sales_performance"
 BUCKET = "key_bucket"
 
@@ -73,11 +76,16 @@ ORDER_ROWS_SCHEMA = StructType([f for f in ORDERS_SCHEMA.fields if f.name != ORD
 QUARANTINE_SCHEMA = struct_type(
     "row_id int, quarantine_reason string, severity_level string, file_path string, "
     "ingestion_timestamp timestamp, processing_timestamp timestamp, batch_id bigint")
+# By how much each version of the change log moves a gold group: the profit, the orders with a
+# profit, and all orders.
 CHANGES_SCHEMA = struct_type(
-    "order_year int, category string, sub_category string, customer_name string")
+    "order_year int, category string, sub_category string, customer_name string, "
+    "profit decimal(20,2), profits bigint, orders bigint, version int")
+# Gold also stores how many orders a group has, so that differences can be added and emptied
+# groups go, and the newest change that its year has taken in, so that none is added twice.
 GOLD_SCHEMA = struct_type(
     "order_year int, category string, sub_category string, customer_name string, "
-    "total_profit decimal(20,2)")
+    "total_profit decimal(20,2), profits bigint, orders bigint, applied int")
 
 # The control-table row recording which silver-order changes gold has absorbed.
 GOLD_SOURCE = "orders_enriched"
@@ -115,7 +123,7 @@ def quarantine(wh: Warehouse) -> DataFrame:
 
 
 def gold(wh: Warehouse) -> DataFrame:
-    return wh.read_partitioned(GOLD_TABLE, GOLD_SCHEMA)
+    return wh.read_partitioned(GOLD_TABLE, GOLD_SCHEMA).select(*GOLD_GRAIN, "total_profit")
 
 
 # ------------------------------------------------------------ helpers
@@ -232,7 +240,7 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     ID.  A (month, bucket) partition is touched when it receives a row or
     loses one whose order moves to another month; one left without rows is
     emptied.  A late order therefore rewrites one bucket of its month, not
-    the month.  The gold groups of replaced and new rows are logged for
+    the month.  What that adds to and takes from gold groups is logged for
     ``run_gold``.  Returns the touched months.
     """
     source = source.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets))
@@ -257,24 +265,36 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     in_touched = target.where(_partition_key(ORDER_PARTITIONS).isin(
         [f"{m}|{b}" for m, b in touched]))
     accepted_keys = _keys_side(accepted, ["order_id"])
-    before = in_touched.join(accepted_keys, "order_id", "left_semi").select(*GOLD_GRAIN)
-    merged = upsert.upsert(in_touched, accepted, ["order_id"])
-    # The change log is written first: it reads the rows about to be replaced,
-    # and a log entry whose silver write then fails only makes gold recompute
-    # groups that did not change.
-    version = wh.latest_version(CHANGES_TABLE) + 1
-    changed = before.unionByName(accepted.select(*GOLD_GRAIN)).distinct()
-    wh.append_version(CHANGES_TABLE, changed, version)
-    wh.replace_partitions(ORDERS_TABLE, merged, ORDER_PARTITIONS, touched)
+    before = in_touched.join(accepted_keys, "order_id", "left_semi")
+    _rewrite_orders(wh, before, accepted, upsert.upsert(in_touched, accepted, ["order_id"]), touched)
     return sorted({m for m, _ in touched})
 
 
+def _rewrite_orders(wh: Warehouse, before: DataFrame, after: DataFrame, rows: DataFrame, touched: list[tuple]) -> None:
+    """Replace the touched partitions by ``rows``, in which ``after`` stands for ``before``, and log the difference.
+
+    The log is written first, since it reads the rows about to be replaced.  Only a version
+    marked as done afterwards is exact; after a stop in between, gold computes its groups anew.
+    """
+    def signed(orders: DataFrame, sign: int) -> DataFrame:
+        return orders.select(*GOLD_GRAIN, (F.col("profit") * sign).alias("profit"),
+                             (F.col("profit").isNotNull().cast("long") * sign).alias("profits"),
+                             F.lit(sign).cast("long").alias("orders"))
+
+    version = wh.latest_version(CHANGES_TABLE) + 1
+    moved = signed(before, -1).union(signed(after, 1)).groupBy(*GOLD_GRAIN).agg(
+        F.coalesce(F.sum("profit"), F.lit(0)).cast(TOTAL).alias("profit"), F.sum("profits").alias("profits"), F.sum("orders").alias("orders"))
+    wh.append_version(CHANGES_TABLE, moved, version)
+    wh.replace_partitions(ORDERS_TABLE, rows, ORDER_PARTITIONS, touched)
+    wh.append_version(APPLIED_TABLE, wh.spark.range(1), version)
+
+
 def replace_orders(wh: Warehouse, before: DataFrame, after: DataFrame) -> list[str]:
     """Put the rows ``after`` in place of the stored orders ``before``; orders without a new row go.
 
     Both are checkpointed rows of silver orders.  Every order of ``after`` that is stored is in ``before``.
-    Only the partitions that hold a row of either are rewritten, and their gold groups are
-    logged for ``run_gold``.  Returns the touched months.
+    Only the partitions that hold a row of either are rewritten, and the difference is logged for
+    ``run_gold``.  Returns the touched months.
     """
     after = after.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets)).select(*ORDERS_SCHEMA.fieldNames())
     touched = sorted(tuple(r) for r in before.select(*ORDER_PARTITIONS).union(after.select(*ORDER_PARTITIONS)).distinct().collect())
@@ -282,9 +302,7 @@ def replace_orders(wh: Warehouse, before: DataFrame, after: DataFrame) -> list[s
         return []
     stored = silver_orders(wh).where(_partition_key(ORDER_PARTITIONS).isin([f"{m}|{b}" for m, b in touched]))
     kept = stored.join(_keys_side(before, ["order_id"]), "order_id", "left_anti")
-    changed = before.select(*GOLD_GRAIN).union(after.select(*GOLD_GRAIN)).distinct()
-    wh.append_version(CHANGES_TABLE, changed, wh.latest_version(CHANGES_TABLE) + 1)
-    wh.replace_partitions(ORDERS_TABLE, kept.unionByName(after), ORDER_PARTITIONS, touched)
+    _rewrite_orders(wh, before, after, kept.unionByName(after), touched)
     return sorted({m for m, _ in touched})
 
 
@@ -331,34 +349,55 @@ def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False
 # ---------------------------------------------------------------- gold
 
 
+def _gold_rows(orders: DataFrame, version: int) -> DataFrame:
+    return orders.groupBy(*GOLD_GRAIN).agg(
+        F.sum("profit").cast(TOTAL).alias("total_profit"), F.count("profit").alias("profits"),
+        F.count("*").alias("orders")).withColumn("applied", F.lit(version))
+
+
+def _gold_with_differences(stored: DataFrame, changes: DataFrame, latest: int) -> DataFrame:
+    """Stored groups plus the changes that their year has not taken in yet, without emptied groups."""
+    years = stored.groupBy("order_year").agg(F.max("applied").alias("applied"))
+    fresh = changes.join(years, "order_year", "left").where("applied is null or version > applied")
+    both = stored.select(*GOLD_GRAIN, F.col("total_profit").alias("profit"), "profits", "orders").union(
+        fresh.select(*GOLD_GRAIN, "profit", "profits", "orders"))
+    summed = both.groupBy(*GOLD_GRAIN).agg(*[F.sum(c).alias(c) for c in ("profit", "profits", "orders")]).where("orders > 0")
+    total = F.when(F.col("profits") > 0, F.col("profit")).cast(TOTAL)
+    return summed.select(*GOLD_GRAIN, total.alias("total_profit"), "profits", "orders", F.lit(latest).alias("applied"))
+
+
 def run_gold(wh: Warehouse) -> RunResult:
     """Bring gold up to date with the logged silver-order changes.
 
-    The first run aggregates the whole silver table.  Later runs recompute
-    every group touched by a before or after image of a changed order from
-    the current silver rows, replace those groups, and drop groups left
-    without orders.  The watermark moves last.
+    The first run aggregates the whole silver table.  Later runs add the
+    logged differences to the stored groups of the years they concern, and
+    drop groups left without orders.  Only where a run was stopped between
+    its log entry and its orders are the logged groups computed from the
+    current silver rows.  The watermark moves last; a repeated run adds no
+    difference twice.
     """
     mark = wh.watermark(GOLD_SOURCE, SILVER_SCHEMA)
     latest = wh.latest_version(CHANGES_TABLE)
     if mark >= latest and mark != incremental.NEVER_PROCESSED:
         return RunResult(GOLD_SOURCE, mark, latest, False, False)
-    silver = silver_orders(wh)
+    stored = wh.read_partitioned(GOLD_TABLE, GOLD_SCHEMA)
     if mark == incremental.NEVER_PROCESSED:
-        fresh = sales.build_gold(silver)
-        years = sorted(set(_distinct_values(fresh, "order_year"))
-                       | set(_distinct_values(gold(wh), "order_year")))
+        fresh = _gold_rows(silver_orders(wh), latest).checkpoint()
+        years = sorted(set(_distinct_values(fresh, "order_year")) | set(_distinct_values(stored, "order_year")))
         wh.replace_partitions(GOLD_TABLE, fresh, "order_year", years, reads_target=False)
     else:
-        groups = wh.read_versions(CHANGES_TABLE, CHANGES_SCHEMA, after=mark).distinct()
-        groups = groups.checkpoint(eager=True)
-        years = sorted(_distinct_values(groups, "order_year"))
-        side = F.broadcast(groups) if fits_broadcast(groups) else groups
-        # Month partitions of other years are pruned before the scan.
-        rows = silver.where(F.substring("year_month", 1, 4).isin([f"{y:04d}" for y in years]))
-        recomputed = sales.build_gold(rows.join(side, GOLD_GRAIN, "left_semi"))
-        kept = gold(wh).where(F.col("order_year").isin(years)).join(side, GOLD_GRAIN, "left_anti")
-        wh.replace_partitions(GOLD_TABLE, kept.unionByName(recomputed), "order_year", years)
+        changes = wh.read_versions(CHANGES_TABLE, CHANGES_SCHEMA, after=mark).checkpoint()
+        years = sorted(_distinct_values(changes, "order_year"))
+        stored = stored.where(F.col("order_year").isin(years))
+        if wh.count_versions(APPLIED_TABLE, after=mark) == latest - mark:
+            rows = _gold_with_differences(stored, changes, latest)
+        else:
+            groups = _keys_side(changes, GOLD_GRAIN)
+            # Month partitions of other years are pruned before the scan.
+            orders = silver_orders(wh).where(F.substring("year_month", 1, 4).isin([f"{y:04d}" for y in years]))
+            kept = stored.join(groups, GOLD_GRAIN, "left_anti").withColumn("applied", F.lit(latest))
+            rows = kept.unionByName(_gold_rows(orders.join(groups, GOLD_GRAIN, "left_semi"), latest))
+        wh.replace_partitions(GOLD_TABLE, rows, "order_year", years)
     wh.advance(GOLD_SOURCE, latest, SILVER_SCHEMA)
     return RunResult(GOLD_SOURCE, mark, latest, False, True)
 

@@ -256,6 +256,11 @@ class Warehouse:
             versions = [r[0] for r in df.where(concerned).select("version").distinct().collect()]
             self.replace_partitions(name, df.where(F.col("version").isin(versions)).withColumns(values), "version", versions)
 
+    def count_versions(self, name: str, after: int) -> int:
+        """How many versions greater than ``after`` a history table has."""
+        df = self._read(self.path(*name.split("/")))
+        return 0 if df is None else df.where(F.col("version") > after).select("version").distinct().count()
+
     def latest_version(self, name: str) -> int:
         """Newest version of a history table, -1 when it has none."""
         df = self._read(self.path(*name.split("/")))

@@ -118,6 +118,25 @@ def test_gold_refresh_equals_a_rebuild(spark, small):
     assert_same_rows(spark_rows(jobs.gold(wh)), spark_rows(expected))
 
 
+def test_gold_takes_each_difference_once(spark, small, monkeypatch):
+    wh = _built(spark, small)
+    jobs.run_gold(wh)
+    jobs.run_silver_orders(wh)
+    expected = spark_rows(reports.sales_performance(spark, small))
+    with monkeypatch.context() as stopped:
+        # Orders need not be read, and a stop before the watermark moves leaves the next run nothing to add.
+        stopped.setattr(jobs, "silver_orders", None)
+        stopped.setattr(wh, "advance", lambda *a: None)
+        for _ in range(2):
+            jobs.run_gold(wh)
+            assert_same_rows(spark_rows(jobs.gold(wh)), expected)
+        # After a stop between the log entry and its orders, the entry's groups come from the orders.
+        stopped.setattr(wh, "count_versions", lambda *a, **k: 0)
+        stopped.setattr(jobs, "silver_orders", lambda w: w.read_partitioned(jobs.ORDERS_TABLE, jobs.ORDERS_SCHEMA))
+        jobs.run_gold(wh)
+    assert_same_rows(spark_rows(jobs.gold(wh)), expected)
+
+
 def test_required_columns_are_enforced(spark):
     from tessera.operators import quality
 
