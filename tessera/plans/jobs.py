@@ -416,10 +416,19 @@ def _order_partitions_of(wh: Warehouse, months: list[str]) -> tuple[DataFrame, l
 
 def compact_orders(wh: Warehouse, months: list[str],
                    rows_per_file: int = layout.DEFAULT_ROWS_PER_FILE) -> None:
-    """Rewrite the given months of silver orders as few files near the target size."""
-    if not months:
+    """Rewrite the partitions of the given months that lie in many small files as few near the target size.
+
+    Partitions in one file, or in files at least half full on average, keep them.
+    """
+    files = wh.file_rows(ORDERS_TABLE, ORDER_PARTITIONS)
+    if not months or files is None:
         return
-    rows, pairs = _order_partitions_of(wh, months)
+    small = files.where(F.col("year_month").isin(months)).groupBy(*ORDER_PARTITIONS).agg(
+        F.count("*").alias("files"), F.sum("rows").alias("rows")).where(f"files > 1 and rows < files * {rows_per_file / 2}")
+    pairs = sorted(tuple(r) for r in small.select(*ORDER_PARTITIONS).collect())
+    if not pairs:
+        return
+    rows = silver_orders(wh).where(_partition_key(ORDER_PARTITIONS).isin([f"{m}|{b}" for m, b in pairs]))
     laid_out = layout.compacted(rows, ORDER_PARTITIONS, "order_id", rows_per_file)
     wh.replace_partitions(ORDERS_TABLE, laid_out, ORDER_PARTITIONS, pairs,
                           max_records_per_file=rows_per_file)

@@ -197,6 +197,13 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return df.select(*schema.fieldNames())
 
+    def file_rows(self, name: str, partitions: list[str]) -> DataFrame | None:
+        """The number of ``rows`` in each file of a partitioned table, with its partition; None when never written."""
+        df = self._read(self.path(*name.split("/")))
+        if df is None:
+            return None
+        return df.groupBy(*partitions, F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+
     def replace_partitions(self, name: str, rows: DataFrame, partition: str | list[str],
                            touched: list, max_records_per_file: int = 0,
                            reads_target: bool = True) -> None:

@@ -225,3 +225,23 @@ def _seed_tables(spark, order_rows) -> str:
                  f"{lineage} as file_modification_time", f"{lineage} as ingestion_timestamp",
                  "batch_id").write.parquet(f"{out}/raw_customers.parquet")
     return out
+
+
+def test_compaction_joins_small_files_and_keeps_the_others(spark, small):
+    wh = _built(spark, small)
+    path = wh.path(*jobs.ORDERS_TABLE.split("/"))
+    month = jobs.silver_orders(wh).groupBy("year_month").count().orderBy(F.desc("count")).first()[0]
+    rows = jobs.silver_orders(wh).where(F.col("year_month") == month).checkpoint()
+    scattered = rows.where("order_bucket = 0").repartition(5)
+    scattered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month", "order_bucket").parquet(path)
+
+    def files() -> dict[int, set[str]]:
+        found = wh.file_rows(jobs.ORDERS_TABLE, ["year_month", "order_bucket"]).where(F.col("year_month") == month)
+        return {r["order_bucket"]: set(r["files"]) for r in found.groupBy("order_bucket").agg(F.collect_set("file").alias("files")).collect()}
+
+    before = files()
+    jobs.compact_orders(wh, [month])
+    after = files()
+    assert len(before[0]) > 1 and len(after[0]) == 1
+    assert {b: f for b, f in after.items() if b} == {b: f for b, f in before.items() if b} and len(before) > 1
+    assert_same_rows(spark_rows(jobs.silver_orders(wh).where(F.col("year_month") == month)), spark_rows(rows))
