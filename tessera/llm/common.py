@@ -34,10 +34,15 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
         yield group
 
 
+def sampled(doc_id: Column, share: float) -> Column:
+    """Whether a document belongs to a sample of ``share`` of all, down to one in 10^12, by a hash of its id."""
+    hashed, million = F.xxhash64(doc_id), F.lit(1_000_000)
+    return F.pmod(hashed, million) * million + F.pmod(F.shiftright(hashed, 20), million) < int(share * 10**12)
+
+
 def training_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """About ``max_rows`` of ``rows`` at most, chosen by a hash of ``doc_id``.
 
     The choice depends on the ids alone, so a repeated or retried job trains on the same rows.
     """
-    share = min(1.0, max_rows / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return rows.where(sampled(F.col("doc_id"), min(1.0, max_rows / max(1, rows.count()))))

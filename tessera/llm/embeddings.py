@@ -17,6 +17,7 @@ SHARD_VECTORS = 4096
 NEIGHBOURS = 12
 BUILD_BEAM = 48
 FIRST_BEAM = 32
+WIDEST_BEAM = 256
 #: Vectors of a shard whose links are checked against all others, and the share that must be found.
 AUDITED = 100
 RECALL = 0.99
@@ -141,9 +142,10 @@ class Graph:
 def linked(queries: np.ndarray, vectors: np.ndarray, graph: Graph, similarity: float) -> np.ndarray:
     """Which queries (rows) and vectors (columns) have a cosine of ``similarity`` or more.
 
-    A query's beam doubles while everything in it is similar enough, for there may be more.  Then a
-    sample of queries is compared with all vectors; unless nearly all of their links were found,
-    all beams double.
+    A query's beam doubles while everything in it is similar enough, for there may be more.  One that
+    is still full at WIDEST_BEAM lies in a dense group, where comparing all vectors costs less than
+    walking on.  Then a sample of queries is compared with all vectors; unless they found nearly all
+    of their links, each counted by its own share, all beams double.
     """
     links = np.zeros((len(queries), len(vectors)), bool)
     audit = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
@@ -159,8 +161,12 @@ def linked(queries: np.ndarray, vectors: np.ndarray, graph: Graph, similarity: f
                 exact = np.concatenate([np.einsum("ij,ij->i", queries[a[i : i + 100_000]], vectors[b[i : i + 100_000]]) for i in range(0, len(a), 100_000)] or [np.zeros(0)])
                 links[a[exact >= similarity], b[exact >= similarity]] = True
                 left = left[near.min(1) >= similarity - SLACK] if width < len(vectors) else left[:0]
+                if width >= WIDEST_BEAM:
+                    links[left] = queries[left] @ vectors.T >= similarity
+                    break
                 width = min(2 * width, len(vectors))
-        if beam >= len(vectors) or (truth & links[audit]).sum() >= RECALL * truth.sum():
+        found, wanted = (truth & links[audit]).sum(1), truth.sum(1)
+        if beam >= len(vectors) or (found >= RECALL * wanted).mean() >= RECALL:
             return links
         beam *= 2
 

@@ -135,3 +135,14 @@ def test_vector_links_equal_brute_force_over_several_shards(spark):
     assert [found[i].component_id for i in range(600)] == low
     assert all(found[r[0]].n_links == 0 and found[r[0]].kept for r in rows[600:])
     assert len(found) == len(rows)
+
+
+def test_a_dense_group_of_thousands_equals_brute_force():
+    rng = np.random.default_rng(3)
+    middle = rng.normal(size=32)
+    vectors = np.vstack([middle + 0.14 * rng.normal(size=(3000, 32)), rng.normal(size=(500, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = vectors @ vectors.T >= 0.98
+    found = embeddings.linked(vectors, vectors, embeddings.Graph(vectors), 0.98)
+    assert expected[:3000].mean() > 0.2 and not (found & ~expected).any()
+    assert (found | found.T)[expected].mean() >= 0.99

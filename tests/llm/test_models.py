@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tessera.llm import languages, quality, toxicity
+from tessera.llm import common, languages, quality, toxicity
 from tessera.session import read_table
 
 ODD = [(1, None), (2, ""), (3, " \n\n "), (4, "12 34 !!"), (5, "word " * 20000), (5, "word " * 20000)]
@@ -53,3 +53,9 @@ def test_language(spark, data_root):
     odd = spark.createDataFrame(ODD, "doc_id long, text string")
     judged = odd.select("doc_id", languages.language(F.col("text"), languages.train(docs)).alias("found")).select("doc_id", "found.*").collect()
     assert [r.lang == "und" for r in judged] == [True] * 4 + [False] * 2
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    ids = spark.range(20_000_000)
+    assert 2 <= ids.where(common.sampled(F.col("id"), 5e-7)).count() <= 30
+    assert ids.limit(1000).where(common.sampled(F.col("id"), 1.0)).count() == 1000
