@@ -17,8 +17,6 @@ from tessera.session import read_table, work_dir
 LONGEST = 4
 #: Occurrences that make a phrase a candidate, and phrases returned for each language.
 LEAST, BEST = 30, 2000
-#: Counters of a summary for each one that the guarantee needs; more of them let fewer rare phrases stay.
-SPARE = 8
 #: A candidate goes if a longer one that holds it has this share of its occurrences, in percent.
 COVERED = 80
 SCALE = 2_000_000
@@ -28,7 +26,7 @@ PLAIN = bytes.maketrans(UPPER + STOPS + b"\t", LOWER + b"\n" * len(STOPS) + b" "
 BREAK, BLANK = 0, 1  # word numbers of a stop, and of nothing between two spaces
 #: Bytes of text in a block, phrase occurrences in a hash partition, and phrases that a task counts
 #: at a time.  They bound what a task holds and don't change results.
-BLOCK_BYTES, PARTITION_MASS, COUNTED = 6_000_000, 4_000_000, 1_000_000
+BLOCK_BYTES, PARTITION_MASS, COUNTED = 6_000_000, 4_000_000, 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_SCHEMA = "block long, lang string, n_words long, vocabulary binary, words binary"
 
@@ -147,7 +145,7 @@ def surviving_phrases(blocks: DataFrame, least: int) -> DataFrame:
     def summarised(rows: pd.DataFrame) -> pd.DataFrame:
         prints = [np.frombuffer(p, np.uint32) for p in rows["prints"]]
         numbers = [np.frombuffer(n, np.uint32).astype(np.int64) for n in rows["numbers"]]
-        summary = Summary(SPARE * int(sum(n.sum() for n in numbers)) // least + 1)
+        summary = Summary(int(sum(n.sum() for n in numbers)) // least + 1)
         start, size = 0, 0
         for end, p in enumerate(prints, 1):
             size += len(p)
@@ -164,12 +162,12 @@ def surviving_phrases(blocks: DataFrame, least: int) -> DataFrame:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Exact counts of the surviving phrases; the pairs of a block are numbered to tell longer phrases apart."""
-    found: defaultdict[str, Counter[str]] = defaultdict(Counter)
+    found: Counter[tuple[str, str]] = Counter()
 
-    def counted() -> Iterator[pd.DataFrame]:
-        while found:
-            lang, numbers = found.popitem()
-            yield pd.DataFrame({"lang": lang, "phrase": list(numbers), "f": list(numbers.values())})
+    def counted() -> pd.DataFrame:
+        rows = pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "phrase", "f"])
+        found.clear()
+        return rows
 
     for batch in batches:
         for lang, vocabulary, held, prints in zip(batch["lang"], batch["vocabulary"], batch["words"], batch["prints"]):
@@ -177,7 +175,6 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             wanted = np.unique(np.concatenate([np.frombuffer(p, np.uint32) for p in prints]))
             single = words.astype(np.int64)
             pair = np.unique(single[:-1] << 32 | single[1:], return_inverse=True)[1]
-            numbered = found[lang]
             for length, starts, hashes in _phrases(lang, vocabulary, words):
                 starts = starts[np.isin(_prints(hashes), wanted)]
                 key = single[starts] if length == 1 else pair[starts]
@@ -186,10 +183,10 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 _, first, numbers = np.unique(key, return_index=True, return_counts=True)
                 rows = words[starts[first][:, None] + np.arange(length)].tolist()
                 for row, n in zip(rows, numbers.tolist()):
-                    numbered[" ".join([names[w] for w in row])] += n
-            if sum(map(len, found.values())) >= COUNTED:
-                yield from counted()
-    yield from counted()
+                    found[lang, " ".join([names[w] for w in row])] += n
+            if len(found) >= COUNTED:
+                yield counted()
+    yield counted()
 
 
 def frequent_phrases(blocks: DataFrame, least: int) -> DataFrame:
