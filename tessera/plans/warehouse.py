@@ -5,6 +5,8 @@ All tables are plain Parquet folders below one root on shared storage.
 * Bronze tables are the delivered tables plus the batches appended by the
   ingestion jobs, one ``batch_id=N`` folder per load.  A load ends by recording
   its files; a batch without that record is not read, and the next load replaces it.
+  A load also records the columns it adds to its table, so that no read has to
+  find them again in the footers of all files.
 * Silver dimensions are partitioned by a hash bucket of their key, silver
   orders by ``year_month`` and then a hash bucket of the order ID,
   quarantine by ``batch_id`` and gold by ``order_year``.  An upsert rewrites only the partitions it touches with
@@ -20,13 +22,14 @@ a job survive the loss of executors without recomputing from the start.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tessera.operators.incremental import NEVER_PROCESSED
 from tessera.schemas import BRONZE_SCHEMA, CONTROL_COLUMNS, PRODUCTION_CATALOG, bronze_ddl
@@ -38,6 +41,10 @@ from tessera.session import checkpoint_root
 CONTROL_SCHEMA = ("catalog_name string, schema_name string, table_name string, "
                   "last_processed_ver_num int")
 
+COLUMN_SCHEMA = "position int, field string"
+# Stands for the load batch of the files that delivered tables came from.
+DELIVERED = -1
+
 DEFAULT_KEY_BUCKETS = 16
 DEFAULT_ORDER_BUCKETS = 8
 
@@ -98,18 +105,45 @@ class Warehouse:
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def appended_bronze(self, table: str) -> DataFrame | None:
-        df = self._read(self.path("bronze", table), merge_schema=True)
+        """Every batch written to a bronze table, also that of a load not completed; None before the first."""
+        columns = self._recorded_columns(table)
+        df = self._read(self.path("bronze", table), schema=columns, merge_schema=columns is None)
         if df is None:
             return None
         return df.withColumn("batch_id", F.col("batch_id").cast("long"))
 
+    def _recorded_columns(self, table: str) -> StructType | None:
+        """The columns that the loads of a bronze table brought, oldest first; None without a record."""
+        record = self._read(self.path("columns", table))
+        if record is None:
+            return None
+        rows = record.orderBy("batch_id", "position").collect()
+        return StructType([StructField.fromJson(json.loads(r["field"])) for r in rows])
+
+    def _record_columns(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Add the columns of ``rows`` that the record lacks to it.
+
+        The first record also takes those of loads that were written without one.
+        """
+        known = self._recorded_columns(table)
+        stored = self.appended_bronze(table) if known is None else None
+        earlier = [] if stored is None else stored.drop("batch_id").schema.fields
+        names = set() if known is None else set(known.fieldNames())
+        new = {f.name: f.json() for f in [*rows.drop("batch_id").schema.fields, *earlier] if f.name not in names}
+        if new:
+            record = list(enumerate(new.values()))
+            (self.spark.createDataFrame(record, COLUMN_SCHEMA).coalesce(1).write.mode("append")
+             .parquet(self.path("columns", table, f"batch_id={batch_id}")))
+
     def append_bronze(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Write one load batch; a rerun of the same batch replaces it instead of adding."""
+        self._record_columns(table, rows, batch_id)
         (rows.drop("batch_id").hint("rebalance").write.mode("overwrite")
          .parquet(self.path("bronze", table, f"batch_id={batch_id}")))
 
     def adopt_bronze(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the loads of a bronze table that has none yet, one folder per batch."""
+        self._record_columns(table, rows, DELIVERED)
         rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(self.path("bronze", table))
         files = rows.select("file_path", "file_modification_time", "batch_id").distinct()
         files.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(self.path("loaded", table))
@@ -126,6 +160,19 @@ class Warehouse:
         """Files of completed loads: ``file_path``, ``file_modification_time``, ``batch_id``."""
         return self._read(self.path("loaded", table))
 
+    def known_files(self, table: str) -> DataFrame | None:
+        """Files that must not be loaded again: ``file_path`` and ``file_modification_time``.
+
+        Those of the delivered table are added to the record of loads the first time, so that
+        later loads read the short record and not the lineage of all rows.
+        """
+        seed, loaded = self._seed(table), self.loaded_files(table)
+        if seed is not None and (loaded is None or loaded.where(F.col("batch_id") == DELIVERED).isEmpty()):
+            (seed.select("file_path", "file_modification_time").distinct().write.mode("overwrite")
+             .parquet(self.path("loaded", table, f"batch_id={DELIVERED}")))
+            loaded = self.loaded_files(table)
+        return None if loaded is None else loaded.select("file_path", "file_modification_time")
+
     def newest_load(self, table: str) -> int:
         """The batch of the last completed load, -1 before the first."""
         loaded = self.loaded_files(table)

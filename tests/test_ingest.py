@@ -309,3 +309,20 @@ def test_fresh_deployment_refresh_from_a_landing_folder(spark):
     runs.refresh_all(wh, landing.read_landing(spark, landing_dir))
     assert sorted(jobs.silver_orders(wh).collect()) == before
     assert wh.bronze("raw_orders").count() == 2
+
+
+def test_columns_and_files_of_loads_are_remembered(spark):
+    root = tempfile.mkdtemp(prefix="ingest-")
+    seed = _bronze_seed(spark, root)
+    listing = _listing(spark, [("/l/orders/old.json", LINES_FILE), ("/l/orders/a.json", ARRAY_FILE)])
+    ingest.load_files(Warehouse(spark, os.path.join(root, "wh"), seed_dir=seed), "raw_orders", listing)
+    again = Warehouse(spark, os.path.join(root, "wh"), seed_dir=seed)
+    assert ingest.load_files(again, "raw_orders", listing) is None
+    assert "/l/orders/old.json" in {r["file_path"] for r in again.known_files("raw_orders").collect()}
+    # A later load without the new column leaves it in the table; one with another column adds that.
+    later = _listing(spark, [("/l/orders/b.json", b'[{"Row ID": "7"}]'), ("/l/orders/c.json", b'[{"Row ID": "8", "Odd One": "x"}]')])
+    ingest.load_files(again, "raw_orders", later.where("path like '%b.json'"))
+    ingest.load_files(again, "raw_orders", later)
+    rows = {r["row_id"]: r for r in again.bronze("raw_orders").collect()}
+    assert rows["1"]["gift_wrap"] == "true" and rows["7"]["gift_wrap"] is None
+    assert rows["8"]["odd_one"] == "x" and rows["1"]["odd_one"] is None
