@@ -1,4 +1,4 @@
-"""Questions about customers, baskets and lost lines, answered from the bronze tables.
+"""Questions about customers, products, lost lines and restated profits, answered from the bronze tables.
 
 Each function takes a session and the folder holding the tables and returns a lazy DataFrame.
 """
@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
+from tessera.operators.dedupe import first_per_key
 from tessera.operators.quality import CRITICAL
-from tessera.plans import reports
+from tessera.operators.ranking import with_score
+from tessera.plans import reports, sales
+from tessera.schemas import TOTAL
+from tessera.session import checkpoint_root
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -23,7 +27,7 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = reports.valid_orders(spark, tables_dir)
     newest = lines.groupBy("order_id").agg(F.max("batch_id").alias("batch_id"))
-    month = F.col("order_year") * 12 + F.right("year_month", F.lit(2)).cast("int")
+    month = _month_number(F.col("order_year"), F.col("year_month"))
     active = (
         lines.join(newest, ["order_id", "batch_id"], "left_semi")
         .select("customer_id", month.alias("month"), "year_month").distinct()
@@ -103,3 +107,85 @@ def linked_customers(customers: DataFrame) -> DataFrame:
 def customer_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person behind every customer ID, judged by phone numbers and email addresses."""
     return linked_customers(reports.customers_dimension(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer rated from 1 to 5 by last order date, number of orders and total profit.
+
+    A rating is the fifth of all customers that the value reaches, so it needs no fixed limits.
+    """
+    checkpoint_root(spark)
+    profit = F.coalesce(F.sum("profit"), F.lit(0)).cast(TOTAL)
+    customers = reports.dedupe_orders(spark, tables_dir).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("orders"), profit.alias("total_profit")).checkpoint()
+    scores = {"recency_score": "last_order_date", "frequency_score": "orders", "profit_score": "total_profit"}
+    rated = customers
+    for score, value in scores.items():
+        rated = rated.join(with_score(customers.select("customer_id", value), value, score).drop(value), "customer_id")
+    return rated.select(*customers.columns, *scores)
+
+
+def _month_number(year: Column, year_month: Column) -> Column:
+    return year * 12 + F.right(year_month, F.lit(2)).cast("int")
+
+
+def forecast_units(lines: DataFrame, month: str, share_months: int = 8, total_months: int = 3) -> DataFrame:
+    """Units of each product expected in ``month`` (``yyyy-MM``), from valid order lines before it.
+
+    All products together are expected to sell what they sold in an average one of the last
+    ``total_months``; each gets the share it had over the longer ``share_months``.  Single products
+    vary much from month to month while their shares are steady, so this errs less than a
+    product's own recent mean.  A line delivered again counts once, as its newest batch has it.
+    Products without a line in those months get 0.
+    """
+    checkpoint_root(lines.sparkSession)
+    year, number = month.split("-")
+    back = int(year) * 12 + int(number) - _month_number(F.col("order_year"), F.col("year_month"))
+    units = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0)).cast("long")
+    line = F.struct("batch_id", "product_id", units.alias("units"), back.alias("back"))
+    newest = lines.where(F.col("year_month") < month).groupBy("order_id", "row_id").agg(F.max(line).alias("line"))
+
+    def sold(months: int) -> Column:
+        return F.sum(F.when(F.col("line.back") <= months, F.col("line.units")).otherwise(0))
+
+    products = newest.groupBy("line.product_id").agg(
+        sold(share_months).alias("sold"), sold(total_months).alias("recent")).checkpoint()
+    total, recent = products.agg(F.sum("sold"), F.sum("recent")).first()
+    scale = recent / total_months / total if total else 0.0
+    return products.select("product_id", (F.col("sold") * F.lit(scale)).alias("units_forecast"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, month: str = "2024-11") -> DataFrame:
+    """How many units of each product will be ordered in ``month``."""
+    return forecast_units(reports.valid_orders(spark, tables_dir), month)
+
+
+def profit_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each load batch added to the profit of a month, and what it corrected there.
+
+    An order stands as its newest batch has it.  One that a later batch changes leaves its old
+    month with the old profit and enters the new one with the new profit.
+    """
+    lines = reports.valid_orders(spark, tables_dir)
+    standing = first_per_key(lines, ["order_id", "batch_id"], sales.order_line_preference()).select(
+        "order_id", "batch_id", "year_month", F.coalesce("profit", F.lit(0)).cast(TOTAL).alias("profit"))
+    # An order has at most one row for each batch here.
+    old = F.lag(F.struct("year_month", "profit")).over(Window.partitionBy("order_id").orderBy("batch_id"))
+    moved = ~F.col("old.year_month").eqNullSafe(F.col("year_month"))
+    steps = standing.withColumn("old", old).where(moved | (F.col("old.profit") != F.col("profit")))
+    enters = F.struct("year_month", "profit", F.lit(1).alias("orders"))
+    leaves = F.struct(F.col("old.year_month"), (-F.col("old.profit")).cast(TOTAL).alias("profit"), moved.cast("int").alias("orders"))
+    added = F.col("old").isNull()
+    parts = steps.select("batch_id", added.alias("added"), F.explode(
+        F.when(added, F.array(enters)).otherwise(F.array(enters, leaves))).alias("part")).select("batch_id", "added", "part.*")
+
+    def total(column: str, which: Column) -> Column:
+        return F.sum(F.when(which, F.col(column)).otherwise(0))
+
+    months = parts.groupBy("batch_id", "year_month").agg(
+        total("orders", F.col("added")).alias("added_orders"),
+        total("profit", F.col("added")).cast(TOTAL).alias("added_profit"),
+        total("orders", ~F.col("added")).alias("restated_orders"),
+        total("profit", ~F.col("added")).cast(TOTAL).alias("restated_profit"))
+    so_far = F.sum(F.col("added_profit") + F.col("restated_profit")).over(Window.partitionBy("year_month").orderBy("batch_id"))
+    return months.withColumn("total_profit", so_far.cast(TOTAL))

@@ -535,3 +535,45 @@ reached AS (
 )
 SELECT customer_id, min(other) AS person_id, count(*) AS members FROM reached GROUP BY customer_id
 """
+
+CUSTOMER_SEGMENTS_SQL = _ALL + """,
+customers AS (
+  SELECT customer_id, max(order_date) AS last_order_date, count(*) AS orders,
+    CAST(coalesce(sum(profit), 0) AS DECIMAL(20,2)) AS total_profit
+  FROM lines GROUP BY customer_id
+)
+SELECT *,
+  CAST((rank() OVER (ORDER BY last_order_date) - 1) * 5 // count(*) OVER () + 1 AS INTEGER) AS recency_score,
+  CAST((rank() OVER (ORDER BY orders) - 1) * 5 // count(*) OVER () + 1 AS INTEGER) AS frequency_score,
+  CAST((rank() OVER (ORDER BY total_profit) - 1) * 5 // count(*) OVER () + 1 AS INTEGER) AS profit_score
+FROM customers
+"""
+
+# Every order as it stood after each batch, written out in full and compared with the batch before.
+PROFIT_RESTATEMENTS_SQL = "WITH " + _ORDER_CTES + """,
+batches AS (SELECT b, lag(b) OVER (ORDER BY b) AS previous FROM (SELECT DISTINCT batch_id AS b FROM valid)),
+standing AS (
+  SELECT b, previous, order_id, year_month, CAST(coalesce(profit, 0) AS DECIMAL(20,2)) AS profit
+  FROM batches JOIN valid ON batch_id <= b
+  QUALIFY row_number() OVER (PARTITION BY b, order_id ORDER BY batch_id DESC, row_id NULLS LAST, order_date,
+    product_id, customer_id, valid.profit NULLS LAST, file_path) = 1
+),
+changes AS (
+  SELECT n.b, n.order_id, n.year_month, n.profit, o.year_month AS old_month, o.profit AS old_profit
+  FROM standing n LEFT JOIN standing o ON o.b = n.previous AND o.order_id = n.order_id
+  WHERE o.b IS NULL OR o.year_month != n.year_month OR o.profit != n.profit
+),
+parts AS (
+  SELECT b, year_month, order_id, profit, old_month IS NULL AS added FROM changes
+  UNION ALL SELECT b, old_month, order_id, -old_profit, FALSE FROM changes WHERE old_month IS NOT NULL
+),
+totals AS (SELECT b, year_month, sum(profit) AS total_profit FROM standing GROUP BY b, year_month)
+SELECT p.b AS batch_id, p.year_month,
+  count(DISTINCT order_id) FILTER (added) AS added_orders,
+  CAST(coalesce(sum(profit) FILTER (added), 0) AS DECIMAL(20,2)) AS added_profit,
+  count(DISTINCT order_id) FILTER (NOT added) AS restated_orders,
+  CAST(coalesce(sum(profit) FILTER (NOT added), 0) AS DECIMAL(20,2)) AS restated_profit,
+  CAST(coalesce(any_value(total_profit), 0) AS DECIMAL(20,2)) AS total_profit
+FROM parts p LEFT JOIN totals t ON t.b = p.b AND t.year_month = p.year_month
+GROUP BY p.b, p.year_month
+"""
