@@ -7,6 +7,8 @@ expressions and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,13 @@ def day_first_date(text: Column | str) -> Column:
     return F.when(text.rlike(DAY_FIRST_DATE_PATTERN), parsed)
 
 
+def date_in_format(text: Column | str, date_format: str) -> Column:
+    """DATE from text in a format of numbers such as ``yyyy-MM-dd``, each with exactly as many digits as letters."""
+    text = _col(text)
+    shape = re.sub("[A-Za-z]+", lambda letters: f"[0-9]{{{len(letters[0])}}}", re.escape(date_format))
+    return F.when(text.rlike(rf"^{shape}\z"), F.try_to_timestamp(text, F.lit(date_format)).cast("date"))
+
+
 def utc_midnight(day: Column | str) -> Column:
     """TIMESTAMP at midnight UTC of a DATE, whatever the session time zone."""
     return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * SECONDS_PER_DAY)

@@ -94,6 +94,13 @@ def type_orders(df: DataFrame, clock: Clock = None) -> DataFrame:
     })
 
 
+def day_first_dates(df: DataFrame, columns: list[str], date_format: str) -> DataFrame:
+    """Write dates day-first that only ``date_format`` can read; ``respelled`` tells the rows that have one."""
+    other = {c: F.when(parse.day_first_date(c).isNull(), parse.date_in_format(c, date_format)) for c in columns}
+    dates = {c: F.coalesce(F.date_format(day, "dd/MM/yyyy"), F.col(c)) for c, day in other.items()}
+    return df.withColumns({**dates, "respelled": F.coalesce(*other.values()).isNotNull()})
+
+
 def order_periods(df: DataFrame, date_column: str = "order_date") -> DataFrame:
     """Add ``year_month`` (``yyyy-MM``) and INT ``order_year`` from the UTC order date."""
     day = parse.utc_day(date_column)

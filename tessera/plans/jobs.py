@@ -220,9 +220,9 @@ def stored_order_rows(lines: DataFrame) -> DataFrame:
     })
 
 
-def _stored_wins(t: str, s: str) -> Column:
-    """A stored order row is kept over an incoming one from an older batch, or from the
-    same batch with a lower row ID."""
+def outranks(t: str, s: str) -> Column:
+    """An order row stands over another one from an older batch, or from the same batch with
+    a higher row ID.  The arguments are the aliases of both, with a dot."""
     tb, sb = F.col(f"{t}source_batch_id"), F.col(f"{s}source_batch_id")
     tr, sr = F.col(f"{t}source_row_id"), F.col(f"{s}source_row_id")
     lower_row = (tr < sr) | (tr.isNotNull() & sr.isNull())
@@ -253,7 +253,7 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
               .select("order_id", *ORDER_PARTITIONS, "source_batch_id", "source_row_id")
               .join(keys, "order_id", "left_semi")).checkpoint()
     t, s = stored.alias("t"), source.alias("s")
-    stale = t.join(s, F.col("t.order_id") == F.col("s.order_id")).where(_stored_wins("t.", "s.")) \
+    stale = t.join(s, F.col("t.order_id") == F.col("s.order_id")).where(outranks("t.", "s.")) \
         .select(F.col("s.order_id").alias("order_id"))
     accepted = source.join(stale, "order_id", "left_anti")
     accepted = accepted.checkpoint(eager=True)

@@ -161,11 +161,16 @@ def filled_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Wareho
     wh = Warehouse(spark, work_dir(spark, label))
     for table in BRONZE_TABLES:
         wh.adopt_bronze(table, read_table(spark, tables_dir, table))
+    build_all(wh)
+    return wh
+
+
+def build_all(wh: Warehouse) -> None:
+    """Build silver and gold from every batch."""
     jobs.run_silver_customers(wh, refresh=True)
     jobs.run_silver_products(wh, refresh=True)
     jobs.run_silver_orders(wh, refresh=True)
     jobs.run_gold(wh)
-    return wh
 
 
 def withdraw_batch(spark: SparkSession, tables_dir: str, batch: int = 15) -> DataFrame:
@@ -181,6 +186,24 @@ def erase_customers(spark: SparkSession, tables_dir: str,
     return jobs.gold(wh)
 
 
+def repair_quarantine(spark: SparkSession, tables_dir: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Orders that stand for a line once its dates are also read in ``date_format``."""
+    wh = new_warehouse(spark, tables_dir, "repair-quarantine")
+    build_all(wh)
+    return corrections.repair_quarantine(wh, date_format)
+
+
+def promote_rescued_fields(spark: SparkSession, tables_dir: str,
+                           fields: tuple[str, ...] = ("Gift Note", "Coupon Code")) -> DataFrame:
+    """Bronze orders after fields that were only rescued got columns of their own."""
+    wh = Warehouse(spark, work_dir(spark, "promote-fields"))
+    wh.adopt_bronze("raw_orders", read_table(spark, tables_dir, "raw_orders"))
+    corrections.promote_rescued_fields(wh, "raw_orders", list(fields))
+    rows = wh.bronze("raw_orders")
+    lineage = ["file_path", "file_modification_time", "ingestion_timestamp", "rescued_data", "batch_id"]
+    return rows.select(*[c for c in rows.columns if c not in lineage], *lineage)
+
+
 def refresh_order_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose product or customer values changed since the orders were loaded, brought up to date.
 

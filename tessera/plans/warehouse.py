@@ -156,6 +156,11 @@ class Warehouse:
         rows = loads.where(F.col("batch_id").isin(batches)).where(keep)
         self.replace_partitions(f"bronze/{table}", rows, "batch_id", batches)
 
+    def rewrite_bronze(self, table: str, rows: DataFrame, batches: list[int]) -> None:
+        """Make ``rows`` the loads ``batches`` of a bronze table, which gets the columns it lacks from them."""
+        self._record_columns(table, rows, self.newest_load(table))
+        self.replace_partitions(f"bronze/{table}", rows, "batch_id", batches)
+
     def loaded_files(self, table: str) -> DataFrame | None:
         """Files of completed loads: ``file_path``, ``file_modification_time``, ``batch_id``."""
         return self._read(self.path("loaded", table))

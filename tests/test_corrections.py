@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import corrections, jobs, reports, runs, sales
+from tessera.plans.warehouse import Warehouse
 from tessera.schemas import GOLD_GRAIN, QUARANTINE_COLUMNS, SILVER_ORDERS
-from tessera.session import read_table
+from tessera.session import read_table, work_dir
 from tests.compare import assert_same_rows, spark_rows
 
 STAMPS = ["processing_timestamp", "ingestion_timestamp"]
@@ -98,6 +99,59 @@ def test_orders_get_late_dimension_values(spark, odd):
     assert corrections.refresh_order_dimensions(wh).count() == 0 and _files(wh, jobs.ORDERS_TABLE) == after
 
 
+def test_lines_with_dates_in_another_format_are_repaired(spark, odd):
+    wh = runs.new_warehouse(spark, odd, "repair")
+    runs.build_all(wh)
+    raw = read_table(spark, odd, "raw_orders")
+    # The same lines as if all their dates had been delivered day-first.
+    swapped = {c: F.regexp_replace(c, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", "$3/$2/$1") for c in ("order_date", "ship_date")}
+    right = raw.withColumns(swapped)
+    before = jobs.silver_orders(wh).select(*SILVER_ORDERS).checkpoint()
+    marks, untouched = wh.watermark("raw_orders"), _files(wh, jobs.ORDERS_TABLE)
+    result = corrections.repair_quarantine(wh, "yyyy-MM-dd").cache()
+    stored = jobs.silver_orders(wh)
+    expected = _silver(spark, odd, orders=right)
+    assert_same_rows(spark_rows(stored, SILVER_ORDERS), spark_rows(expected, SILVER_ORDERS))
+    assert_same_rows(spark_rows(jobs.gold(wh)), spark_rows(sales.build_gold(expected)))
+    columns = [c for c in QUARANTINE_COLUMNS if c not in STAMPS]
+    repaired = {r[0] for r in result.select("source_batch_id").distinct().collect()}
+    anew = sales.quarantined_orders(right).where(F.col("batch_id").isin(repaired))
+    assert_same_rows(spark_rows(jobs.quarantine(wh).where(F.col("batch_id").isin(repaired)), columns), spark_rows(anew, columns))
+    found = {r["outcome"]: r["count"] for r in result.groupBy("outcome").count().collect()}
+    assert set(found) == {"added", "replaced"} and found["added"] == stored.count() - before.count()
+    old = result.where("outcome = 'replaced'").select("order_id", F.col("old_year_month").alias("year_month"), F.col("old_profit").alias("profit"))
+    assert old.exceptAll(before.select("order_id", "year_month", "profit")).count() == 0
+    months = {m for r in result.select("year_month", "old_year_month").collect() for m in r}
+    after = _files(wh, jobs.ORDERS_TABLE) | _files(wh, jobs.QUARANTINE_TABLE)
+    assert all(f in after for f in untouched if f.split("year_month=")[1].split("/")[0] not in months)
+    assert wh.watermark("raw_orders") == marks
+    assert corrections.repair_quarantine(wh, "yyyy-MM-dd").count() == 0
+    assert _files(wh, jobs.ORDERS_TABLE) | _files(wh, jobs.QUARANTINE_TABLE) == after
+
+
+def test_rescued_fields_become_columns(spark):
+    # Made-up rescued fields, some of them deliberately no JSON objects.
+    texts = [
+        (1, '{"Gift Note": "for \\"you\\"", "Other": 1.50}'), (1, '{ "Coupon Code" : 12345678901234567890.10 }'), (1, None),
+        (2, '{"Gift Note": {"a": [1,  2]}, "gift note": "", "Coupon Code": null}'), (2, "[1]"), (2, '{"Gift Note": NaN}'), (2, "{"), (2, ""),
+        (2, '{"Gift Note": "", "Coupon Code": false}'), (3, '{"Other": "Gift Note"}'), (2, "{}"), (4, '{"\\u0047ift Note": "\\ud800", "é": "ü"}'),
+    ]
+    rows = spark.createDataFrame([(f"r{i}", b, t) for i, (b, t) in enumerate(texts)], "row_id string, batch_id long, rescued_data string")
+    rows = rows.withColumns({"file_path": F.lit("f"), "file_modification_time": F.lit(None).cast("timestamp")})
+    wh = Warehouse(spark, work_dir(spark, "promote"))
+    wh.adopt_bronze("raw_orders", rows)
+    untouched = {f for f in _files(wh, "bronze/raw_orders") if "batch_id=3" in f}
+    for _ in range(2):
+        corrections.promote_rescued_fields(wh, "raw_orders", ["Gift Note", "Coupon Code"])
+        found = {int(r["row_id"][1:]): (r["gift_note"], r["coupon_code"], r["rescued_data"]) for r in wh.bronze("raw_orders").collect()}
+        assert found == {
+            0: ('for "you"', None, '{"Other": 1.50}'), 1: (None, "12345678901234567890.10", None), 2: (None, None, None),
+            3: ('{"a": [1,  2]}', None, '{"gift note": ""}'), 4: (None, None, "[1]"), 5: (None, None, '{"Gift Note": NaN}'), 6: (None, None, "{"),
+            7: (None, None, ""), 8: ("", "false", None), 9: (None, None, '{"Other": "Gift Note"}'), 10: (None, None, None),
+            11: ("?", None, '{"\\u00e9": "ü"}')}
+        assert untouched <= set(_files(wh, "bronze/raw_orders"))
+
+
 def test_the_delivered_tables_cannot_be_corrected(spark, odd):
     with pytest.raises(ValueError, match="delivered"):
         corrections.withdraw_batch(runs.new_warehouse(spark, odd, "not-its-own"), 15)
