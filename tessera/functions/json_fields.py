@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,25 +18,23 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-# Numbers stay text: only their spelling is needed, however many digits they have.
-_DECODER = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
-
-
 def top_level(text: str) -> dict[str, str] | None:
     """The JSON text of each value in a JSON object, by key; None for any other text.
 
     Of a key that is there twice the last value counts.
     """
+    # Numbers stay text: only their spelling is needed, however many digits they have.
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
     try:
-        if not isinstance(_DECODER.decode(text), dict):
+        if not isinstance(decoder.decode(text), dict):
             return None
     except (ValueError, RecursionError):
         return None
     values, at = {}, text.index("{") + 1
     while text[at := _BETWEEN.match(text, at).end()] != "}":
-        key, at = _DECODER.raw_decode(text, at)
+        key, at = decoder.raw_decode(text, at)
         start = _BETWEEN.match(text, at).end()
-        _, at = _DECODER.raw_decode(text, start)
+        _, at = decoder.raw_decode(text, start)
         values[key] = text[start:at]
     return values
 
@@ -52,6 +52,8 @@ def taken_fields(column: Column | str, fields: list[str]) -> Column:
 
     ``rest`` is NULL where no field is left, and else the text as it was where none was taken.
     """
+    # Ship this module's code with the tasks, so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     names = [f"f{i}" for i in range(len(fields))]
 
     def take(text: str | None) -> tuple:

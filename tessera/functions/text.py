@@ -41,8 +41,7 @@ def name_part(cleaned: Column, position: int) -> Column:
 
 def display_name(first: Column, last: Column) -> Column:
     """Two name parts joined and title-cased; NULL when both are empty."""
-    joined = F.initcap(F.trim(F.concat_ws(" ", first, last)))
-    return F.when((F.length(first) > 0) | (F.length(last) > 0), joined)
+    return F.nullif(F.initcap(F.trim(F.concat_ws(" ", first, last))), F.lit(""))
 
 
 def phone_digits(text: Column | str) -> Column:
