@@ -17,6 +17,8 @@ nothing, and a run with no new batch is a no-op.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -206,10 +208,22 @@ def run_silver_products(wh: Warehouse, start=None, end=None, refresh: bool = Fal
 # -------------------------------------------------------------- orders
 
 
+# What silver orders take from a line or need to choose between lines, and what quarantine takes besides.
+ORDER_LINE_COLUMNS = ["row_id", "order_id", "order_date", "customer_id", "product_id", "profit", "file_path",
+                      "batch_id", "order_year", "year_month"]
+FLAGGED_COLUMNS = [*ORDER_LINE_COLUMNS, "ingestion_timestamp", "processing_timestamp",
+                   "is_critical", "is_warning", "quarantine_reason"]
+
+
+def flagged_lines(lines: DataFrame, clock: Clock = None) -> DataFrame:
+    """Flagged bronze lines, checkpointed with only the columns that quarantine and silver orders read."""
+    return sales.flagged_orders(lines, clock).select(*FLAGGED_COLUMNS).checkpoint(eager=True)
+
+
 def order_rows_for_batches(flagged: DataFrame, products: DataFrame,
                            customers: DataFrame) -> DataFrame:
     """Silver order rows (with ``source_row_id``) from flagged lines of some batches."""
-    valid = quality.valid_rows(flagged).select(*sales.VALID_ORDER_COLUMNS)
+    valid = quality.valid_rows(flagged).select(*ORDER_LINE_COLUMNS)
     return stored_order_rows(sales.enrich_lines(sales.latest_order_lines(valid), products, customers))
 
 
@@ -240,37 +254,41 @@ def upsert_orders(wh: Warehouse, source: DataFrame) -> list[str]:
     ID.  A (month, bucket) partition is touched when it receives a row or
     loses one whose order moves to another month; one left without rows is
     emptied.  A late order therefore rewrites one bucket of its month, not
-    the month.  What that adds to and takes from gold groups is logged for
-    ``run_gold``.  Returns the touched months.
+    the month.  Orders that are stored just as they come in are left alone, so
+    a repeated batch rewrites nothing.  What the others add to and take from
+    gold groups is logged for ``run_gold``.  ``source`` must be checkpointed.
+    Returns the touched months.
     """
-    source = source.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets))
+    source = source.withColumn(ORDER_BUCKET, _bucket("order_id", wh.order_buckets)).select(*ORDERS_SCHEMA.fieldNames())
     if not wh.exists(ORDERS_TABLE):
-        return replace_orders(wh, source.limit(0), source.drop(ORDER_BUCKET))
+        touched = sorted(tuple(r) for r in source.select(*ORDER_PARTITIONS).distinct().collect())
+        if touched:
+            _rewrite_orders(wh, source.limit(0), source, source, touched, reads_target=False)
+        return sorted({m for m, _ in touched})
     buckets = _distinct_values(source, ORDER_BUCKET)
     target = silver_orders(wh)
-    keys = _keys_side(source, ["order_id"])
-    stored = (target.where(F.col(ORDER_BUCKET).isin(buckets))
-              .select("order_id", *ORDER_PARTITIONS, "source_batch_id", "source_row_id")
-              .join(keys, "order_id", "left_semi")).checkpoint()
+    stored = target.where(F.col(ORDER_BUCKET).isin(buckets)).join(
+        _keys_side(source, ["order_id"]), "order_id", "left_semi").select(*source.columns).checkpoint()
     t, s = stored.alias("t"), source.alias("s")
-    stale = t.join(s, F.col("t.order_id") == F.col("s.order_id")).where(outranks("t.", "s.")) \
+    same = reduce(and_, [F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}")) for c in source.columns])
+    settled = t.join(s, F.col("t.order_id") == F.col("s.order_id")).where(outranks("t.", "s.") | same) \
         .select(F.col("s.order_id").alias("order_id"))
-    accepted = source.join(stale, "order_id", "left_anti")
-    accepted = accepted.checkpoint(eager=True)
-    moving = stored.join(accepted.select("order_id"), "order_id", "left_semi")
-    pairs = accepted.select(*ORDER_PARTITIONS).union(moving.select(*ORDER_PARTITIONS)).distinct()
+    accepted = source.join(settled, "order_id", "left_anti").checkpoint(eager=True)
+    accepted_keys = _keys_side(accepted, ["order_id"])
+    before = stored.join(accepted_keys, "order_id", "left_semi")
+    pairs = accepted.select(*ORDER_PARTITIONS).union(before.select(*ORDER_PARTITIONS)).distinct()
     touched = sorted(tuple(r) for r in pairs.collect())
     if not touched:
         return []
     in_touched = target.where(_partition_key(ORDER_PARTITIONS).isin(
         [f"{m}|{b}" for m, b in touched]))
-    accepted_keys = _keys_side(accepted, ["order_id"])
-    before = in_touched.join(accepted_keys, "order_id", "left_semi")
-    _rewrite_orders(wh, before, accepted, upsert.upsert(in_touched, accepted, ["order_id"]), touched)
+    kept = in_touched.join(accepted_keys, "order_id", "left_anti")
+    _rewrite_orders(wh, before, accepted, kept.unionByName(accepted), touched)
     return sorted({m for m, _ in touched})
 
 
-def _rewrite_orders(wh: Warehouse, before: DataFrame, after: DataFrame, rows: DataFrame, touched: list[tuple]) -> None:
+def _rewrite_orders(wh: Warehouse, before: DataFrame, after: DataFrame, rows: DataFrame, touched: list[tuple],
+                    reads_target: bool = True) -> None:
     """Replace the touched partitions by ``rows``, in which ``after`` stands for ``before``, and log the difference.
 
     The log is written first, since it reads the rows about to be replaced.  Only a version
@@ -285,7 +303,7 @@ def _rewrite_orders(wh: Warehouse, before: DataFrame, after: DataFrame, rows: Da
     moved = signed(before, -1).union(signed(after, 1)).groupBy(*GOLD_GRAIN).agg(
         F.coalesce(F.sum("profit"), F.lit(0)).cast(TOTAL).alias("profit"), F.sum("profits").alias("profits"), F.sum("orders").alias("orders"))
     wh.append_version(CHANGES_TABLE, moved, version)
-    wh.replace_partitions(ORDERS_TABLE, rows, ORDER_PARTITIONS, touched)
+    wh.replace_partitions(ORDERS_TABLE, rows, ORDER_PARTITIONS, touched, reads_target=reads_target)
     wh.append_version(APPLIED_TABLE, wh.spark.range(1), version)
 
 
@@ -332,7 +350,7 @@ def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False
     if hi is None or lo > hi:
         return RunResult("raw_orders", lo, hi, backfill, False), None
     batch = incremental.batch_range(raw, lo, hi)
-    flagged = sales.flagged_orders(batch, clock).checkpoint(eager=True)
+    flagged = flagged_lines(batch, clock)
     batches = _distinct_values(flagged, "batch_id")
     quarantined = quality.quarantine_rows(flagged).select(*QUARANTINE_COLUMNS)
     wh.replace_partitions(QUARANTINE_TABLE, quarantined, "batch_id", batches, reads_target=False)

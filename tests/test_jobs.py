@@ -245,3 +245,12 @@ def test_compaction_joins_small_files_and_keeps_the_others(spark, small):
     assert len(before[0]) > 1 and len(after[0]) == 1
     assert {b: f for b, f in after.items() if b} == {b: f for b, f in before.items() if b} and len(before) > 1
     assert_same_rows(spark_rows(jobs.silver_orders(wh).where(F.col("year_month") == month)), spark_rows(rows))
+
+
+def test_a_repeated_batch_rewrites_no_orders(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="repeated-"), seed_dir=tables)
+    jobs.run_silver_orders(wh, refresh=True)
+    result, computed = jobs.run_silver_orders(wh, start=5, end=9)
+    assert computed.count() > 0
+    assert result.partitions == () and wh.latest_version(jobs.CHANGES_TABLE) == 0
