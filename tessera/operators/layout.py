@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.enrich import fits_broadcast
 from tessera.session import checkpoint_root
 
 # Largest output file, in rows and in bytes of raw values (Parquet encoding
@@ -69,6 +70,8 @@ def with_ranges(df: DataFrame, columns: list[str], ranges: int = ZORDER_RANGES)
     for c in columns:
         numbered = (df.select(F.col(c).alias("__value")).distinct().repartitionByRange(ranges, "__value")
                     .withColumn(f"__range_{c}", F.spark_partition_id()).checkpoint())
+        if fits_broadcast(numbered):  # a shuffle would bring all rows of a frequent value to one task
+            numbered = F.broadcast(numbered)
         df = df.join(numbered, F.col(c).eqNullSafe(F.col("__value")), "left").drop("__value")
     return df
 

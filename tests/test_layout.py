@@ -60,3 +60,16 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, tmp_path):
     stored = sorted(tuple(r) for r in wh.read_partitioned("orders", first.schema).collect())
     assert stored == [("A", 1, "2024-01"), ("B", 5, "2024-03"), ("C", 3, "2024-03"), ("D", 4, "2024-03"), ("E", 6, "2024-04")]
     assert jobs.upsert_months(wh, "orders", first.limit(0)) == []
+
+
+def test_ranges_of_a_frequent_value_are_joined_without_a_shuffle(spark):
+    rows = spark.range(100).selectExpr("id", "if(id < 90, 'often', cast(id as string)) as name")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    try:
+        ranged = layout.with_ranges(rows, ["name"])
+        plan = ranged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert ranged.count() == 100
+    finally:
+        spark.conf.unset(threshold)
