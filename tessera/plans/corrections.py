@@ -57,7 +57,7 @@ def withdraw_batch(wh: Warehouse, batch: int) -> DataFrame:
     wh.replace_partitions(jobs.QUARANTINE_TABLE, none, "batch_id", [batch], reads_target=False)
 
     lost = jobs.silver_orders(wh).where(F.col("source_batch_id") == batch).checkpoint()
-    others = wh.bronze("raw_orders").join(lost.select("order_id"), "order_id", "left_semi")
+    others = wh.bronze("raw_orders").join(jobs._keys_side(lost, ["order_id"]), "order_id", "left_semi")
     found = jobs.order_rows_for_batches(sales.flagged_orders(others), jobs.silver_products(wh), jobs.silver_customers(wh))
     found = found.checkpoint()
     jobs.replace_orders(wh, lost, found)
