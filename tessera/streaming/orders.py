@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import quality
 from tessera.operators.cleanse import Clock
-from tessera.plans import jobs, sales
+from tessera.plans import jobs
 from tessera.plans.warehouse import Warehouse
 from tessera.schemas import QUARANTINE_COLUMNS
 
 STREAM_QUARANTINE_TABLE = "silver/orders_quarantine_stream"
+# Files in a micro-batch.  Each one joins the dimensions and rewrites the partitions it touches,
+# so a backlog of many files should not be split into many micro-batches.
+FILES_PER_BATCH = 1000
 
 
 def process_micro_batch(wh: Warehouse, rows: DataFrame, stream: str, epoch: int,
@@ -35,7 +38,7 @@ def process_micro_batch(wh: Warehouse, rows: DataFrame, stream: str, epoch: int,
     Quarantine rows are written under the stream's name and the micro-batch's
     epoch, so a replay of the epoch replaces them instead of adding copies.
     """
-    flagged = sales.flagged_orders(rows, clock).checkpoint(eager=True)
+    flagged = jobs.flagged_lines(rows, clock)
     quarantined = quality.quarantine_rows(flagged).select(*QUARANTINE_COLUMNS)
     target = wh.path(*STREAM_QUARANTINE_TABLE.split("/"), f"stream={stream}", f"epoch={epoch}")
     quarantined.write.mode("overwrite").parquet(target)
@@ -53,7 +56,7 @@ def stream_orders_to_silver(
     wh: Warehouse,
     source: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     clock: Clock = None,
     file_pattern: str | None = None,
 ) -> None:
