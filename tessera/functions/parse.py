@@ -17,7 +17,7 @@ DAY_FIRST_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DAY_FIRST_DATE_FORMAT = "d/M/yyyy"
 
 # Integer text: optional sign and digits, then an optional fraction that is dropped.
-INTEGER_TEXT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+([.][0-9]*)?\z"
 
 # Plain decimal text: optional sign, digits with an optional fraction, no exponent.
 DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
@@ -61,8 +61,8 @@ def day_first_timestamp(text: Column | str) -> Column:
 
 def integer_text(text: Column | str) -> Column:
     """INT from trimmed integer text; a fraction is truncated, overflow gives NULL."""
-    whole = F.regexp_extract(F.trim(_col(text)), INTEGER_TEXT_PATTERN, 1)
-    return F.when(whole != "", whole.try_cast("int"))
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(INTEGER_TEXT_PATTERN), F.substring_index(trimmed, ".", 1).try_cast("int"))
 
 
 def decimal_text(text: Column | str, precision: int, scale: int) -> Column:

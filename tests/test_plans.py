@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tessera.functions import parse
 from tessera.operators import incremental
 from tessera.plans import reports
 from tessera.plans.warehouse import Warehouse
@@ -35,6 +36,11 @@ def test_order_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "isnotnull(order_id" in scan
 
 
+def test_integer_text_is_matched_once(spark):
+    plan = _plan(spark.createDataFrame([(" 3.7 ",)], "t string").repartition(2).select(parse.integer_text("t").alias("n")))
+    assert plan.lower().count(parse.INTEGER_TEXT_PATTERN) == 1
+
+
 def test_batch_range_prunes_appended_batches(spark, sf001):
     root = tempfile.mkdtemp(prefix="plans-")
     wh = Warehouse(spark, os.path.join(root, "wh"), seed_dir=sf001)
