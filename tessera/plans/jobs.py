@@ -215,6 +215,16 @@ FLAGGED_COLUMNS = [*ORDER_LINE_COLUMNS, "ingestion_timestamp", "processing_times
                    "is_critical", "is_warning", "quarantine_reason"]
 
 
+def lines_of_batches(raw: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Bronze order lines of the batches ``lo`` to ``hi``, spread so that all tasks share in typing them.
+
+    A load lies in few files, so only a few tasks would read lines of a later range.  Lines of one
+    order are dealt to one task, which then passes on only the best of them.
+    """
+    lines = incremental.batch_range(raw, lo, hi)
+    return lines.repartition(F.coalesce("order_id", "row_id")) if lo > 0 else lines
+
+
 def flagged_lines(lines: DataFrame, clock: Clock = None) -> DataFrame:
     """Flagged bronze lines, checkpointed with only the columns that quarantine and silver orders read."""
     return sales.flagged_orders(lines, clock).select(*FLAGGED_COLUMNS).checkpoint(eager=True)
@@ -349,8 +359,7 @@ def run_silver_orders(wh: Warehouse, start=None, end=None, refresh: bool = False
     raw, lo, hi, backfill = _bounds(wh, "raw_orders", start, end, refresh)
     if hi is None or lo > hi:
         return RunResult("raw_orders", lo, hi, backfill, False), None
-    batch = incremental.batch_range(raw, lo, hi)
-    flagged = flagged_lines(batch, clock)
+    flagged = flagged_lines(lines_of_batches(raw, lo, hi), clock)
     batches = _distinct_values(flagged, "batch_id")
     quarantined = quality.quarantine_rows(flagged).select(*QUARANTINE_COLUMNS)
     wh.replace_partitions(QUARANTINE_TABLE, quarantined, "batch_id", batches, reads_target=False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import parse
 from tessera.operators import incremental
-from tessera.plans import reports
+from tessera.plans import jobs, reports
 from tessera.plans.warehouse import Warehouse
 
 
@@ -41,6 +41,19 @@ def test_integer_text_is_matched_once(spark):
     assert plan.lower().count(parse.INTEGER_TEXT_PATTERN) == 1
 
 
+def test_lines_of_later_batches_are_typed_by_several_tasks(spark):
+    # Made-up lines of two batches in one partition; some lack their order.
+    raw = spark.range(0, 400, 1, 1).selectExpr(
+        "if(id % 2 = 0, null, cast(id div 4 as string)) as order_id", "cast(id as string) as row_id", "id div 200 as batch_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = jobs.lines_of_batches(raw, 1, 1).select("*", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(rows) == 200 and len({r.part for r in rows if r.order_id}) > 1 and len({r.part for r in rows if not r.order_id}) > 1
+    assert len({(r.order_id, r.part) for r in rows if r.order_id}) == len({r.order_id for r in rows if r.order_id})
+
+
 def test_batch_range_prunes_appended_batches(spark, sf001):
     root = tempfile.mkdtemp(prefix="plans-")
     wh = Warehouse(spark, os.path.join(root, "wh"), seed_dir=sf001)
