@@ -64,6 +64,7 @@ def test_forecast_errs_less_than_the_recent_mean(spark, data_root, folder):
     assert error(forecast) < error(means)
     earlier = insights.forecast_units(lines.where("year_month < '2024-11'"), "2024-11")
     assert {r["product_id"]: r["units_forecast"] for r in earlier.collect()} == forecast
+    lines.unpersist()  # other tests look at the plan of the same lines
 
 
 def test_forecast_counts_redelivered_lines_once_and_ignores_bad_quantities(spark):
