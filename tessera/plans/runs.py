@@ -9,6 +9,8 @@ from the batches the control table says are already processed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,10 +158,14 @@ def orders_stream_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.silver_orders(wh).select(*SILVER_ORDERS)
 
 
-def filled_warehouse(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    """A warehouse that owns its bronze tables, with silver and gold built from all their batches."""
-    wh = Warehouse(spark, work_dir(spark, label))
-    for table in BRONZE_TABLES:
+def filled_warehouse(spark: SparkSession, tables_dir: str, label: str,
+                     owned: Sequence[str] = tuple(BRONZE_TABLES)) -> Warehouse:
+    """A warehouse with silver and gold built from all batches, which owns the bronze tables ``owned``.
+
+    Only those can be corrected; the others are read as delivered, without a copy.
+    """
+    wh = Warehouse(spark, work_dir(spark, label), seed_dir=tables_dir, seed_control=False, owned=tuple(owned))
+    for table in owned:
         wh.adopt_bronze(table, read_table(spark, tables_dir, table))
     build_all(wh)
     return wh
@@ -181,7 +187,7 @@ def withdraw_batch(spark: SparkSession, tables_dir: str, batch: int = 15) -> Dat
 def erase_customers(spark: SparkSession, tables_dir: str,
                     customer_ids: tuple[str, ...] = ("CU-00000001", "CU-00000002")) -> DataFrame:
     """Gold after the personal data of some customers was erased from all tables."""
-    wh = filled_warehouse(spark, tables_dir, "erase")
+    wh = filled_warehouse(spark, tables_dir, "erase", owned=["raw_customers"])
     corrections.erase_customers(wh, list(customer_ids))
     return jobs.gold(wh)
 

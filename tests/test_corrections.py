@@ -76,6 +76,13 @@ def test_erased_customers_are_in_no_file(spark, odd):
     assert _files(wh, jobs.ORDERS_TABLE) | _files(wh, "bronze/raw_customers") == before
 
 
+def test_only_the_bronze_tables_to_correct_are_copied(spark, odd):
+    wh = runs.filled_warehouse(spark, odd, "owned", owned=["raw_customers"])
+    assert wh.appended_bronze("raw_orders") is None and wh.appended_bronze("raw_products") is None
+    for table in ("raw_orders", "raw_customers"):
+        assert wh.bronze(table).count() == read_table(spark, odd, table).count()
+
+
 def test_orders_get_late_dimension_values(spark, odd):
     wh = runs.new_warehouse(spark, odd, "late-dimensions")
     jobs.run_silver_customers(wh, start=0, end=0)
