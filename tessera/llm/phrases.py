@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,13 +24,24 @@ UPPER, LOWER, STOPS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxy
 #: Lower case, every stop as a line break and every blank as a space.  UTF-8 keeps these bytes for ASCII.
 PLAIN = bytes.maketrans(UPPER + STOPS + b"\t", LOWER + b"\n" * len(STOPS) + b" ")
 BREAK, BLANK = 0, 1  # word numbers of a stop, and of nothing between two spaces
-#: Bytes of text in a block, phrase occurrences in a hash partition, and phrases that a task counts
-#: at a time.  They bound what a task holds and don't change results.
-BLOCK_BYTES, PARTITION_MASS, COUNTED = 6_000_000, 4_000_000, 500_000
-MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of text in a block, and phrase occurrences in a hash partition.  They bound what a task holds
+#: and don't change results.
+BLOCK_BYTES, PARTITION_MASS = 6_000_000, 4_000_000
+MIX, SHORT_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint32(0x85EBCA6B)
+#: Makes the hash that deals phrases to partitions independent of the one that tells them apart there.
+DEALING = "phrase partition"
 BLOCK_SCHEMA = "block long, lang string, n_words long, vocabulary binary, words binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as their lowest bytes, then the next ones: high bytes are mostly zero and compress well side by side."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type[np.integer]) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _slices(text: bytes) -> Iterator[bytes]:
     """A text in parts of about a block that end at a stop, which no phrase crosses."""
     start = 0
@@ -52,43 +63,51 @@ def _numbered(text: bytes) -> tuple[bytes, np.ndarray]:
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ids = count(TaskContext.get().partitionId() << 40)
     texts: defaultdict[str, list[bytes]] = defaultdict(list)
+    sizes: Counter[str] = Counter()
 
-    def closed() -> pd.DataFrame:
+    def closed(langs: list[str]) -> pd.DataFrame:
         rows = []
-        for lang, parts in texts.items():
-            vocabulary, words = _numbered(b"".join(parts))
-            rows.append((next(ids), lang, int((words != BREAK).sum()), vocabulary, words.tobytes()))
-        texts.clear()
+        for lang in langs:
+            vocabulary, words = _numbered(b"".join(texts.pop(lang)))
+            rows.append((next(ids), lang, int((words != BREAK).sum()), vocabulary, _packed(words)))
+            del sizes[lang]
         return pd.DataFrame(rows, columns=["block", "lang", "n_words", "vocabulary", "words"])
 
-    size = 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             for part in _slices(text.encode().translate(PLAIN) + b"\n"):
                 texts[lang].append(part)
-                size += len(part)
-                if size >= BLOCK_BYTES:
-                    yield closed()
-                    size = 0
-    yield closed()
+                sizes[lang] += len(part)
+                if sizes.total() >= BLOCK_BYTES:
+                    yield closed([max(sizes, key=sizes.__getitem__)])
+    yield closed(list(texts))
 
 
-def _phrases(lang: str, vocabulary: bytes, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, where phrases start and a hash of each, the same in all blocks of a language."""
+def _phrases(lang: str, vocabulary: bytes, words: np.ndarray, partitions: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, where phrases start, their hash partitions and their keys there, the same in all blocks.
+
+    Partition and key come from independent hashes of language and words.  Together they stand for the
+    phrase: a partition holds some million phrases, far too few for two to share one of 2^64 keys.
+    """
     names = np.array([lang.encode() + b"\n", b"", *vocabulary.split(b"\n")], object)
-    hashes = pd.util.hash_array(names, categorize=False)
+    hashes, dealing = (pd.util.hash_array(names, hash_key=key, categorize=False) for key in ("0123456789123456", DEALING))
     hashes = ((hashes ^ hashes[0]) * MIX)[words]
-    inside, phrase = words != BREAK, hashes
+    dealing = (dealing ^ dealing[0]).astype(np.uint32)[words]
+    inside, phrase, dealt = words != BREAK, hashes, dealing
     for length in range(1, LONGEST + 1):
         if length > 1:
             inside = inside[:-1] & (words[length - 1 :] != BREAK)
             phrase = (phrase[:-1] ^ phrase[:-1] >> np.uint64(31)) * MIX + hashes[length - 1 :]
+            dealt = dealt[:-1] * SHORT_MIX + dealing[length - 1 :]
         starts = np.flatnonzero(inside)
-        yield length, starts, phrase[starts] ^ phrase[starts] >> np.uint64(29)
+        parts = dealt[starts].astype(np.uint64) * np.uint64(partitions) >> np.uint64(32)
+        yield length, starts, parts.astype(np.min_scalar_type(partitions)), phrase[starts] ^ phrase[starts] >> np.uint64(29)
 
 
-def _prints(hashes: np.ndarray) -> np.ndarray:
-    return hashes.astype(np.uint32)
+def _places(keys: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in ``among``, which is sorted and not empty, and whether it does."""
+    places = np.searchsorted(among, keys, "right") - 1
+    return places, among[places] == keys
 
 
 def _add_up(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,78 +141,80 @@ class Summary:
         return self.keys[self.numbers + self.lost >= least]
 
 
-def surviving_phrases(blocks: DataFrame, least: int) -> DataFrame:
-    """Hashes of the phrases in each block that may occur ``least`` times in all blocks of its language.
+def _partitions(blocks: DataFrame) -> int:
+    return (blocks.agg(F.sum("n_words")).first()[0] or 0) * LONGEST // PARTITION_MASS + 1
+
+
+def counted_phrases(blocks: DataFrame, least: int, partitions: int) -> DataFrame:
+    """The phrases that occur ``least`` times in all blocks of their language, one row each, as hashes.
 
     Phrases are dealt to hash partitions of bounded mass.  A partition's summary has more counters
-    than its mass divided by ``least``, so no phrase that frequent is lost; others that stay are
-    counted in vain.  Returns ``block`` and ``prints``, several rows a block.
+    than its mass divided by ``least``, so no phrase that frequent is lost; those that stay are then
+    counted exactly.  Returns ``block`` (the first that holds the phrase), ``part``, ``key`` and ``f``.
     """
-    mass = (blocks.agg(F.sum("n_words")).first()[0] or 0) * LONGEST
-    partitions = mass // PARTITION_MASS + 1
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, lang, vocabulary, words in zip(batch["block"], batch["lang"], batch["vocabulary"], batch["words"]):
-                hashes = np.concatenate([h for _, _, h in _phrases(lang, vocabulary, np.frombuffer(words, np.int32))])
-                partition = (hashes >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
-                keys, numbers = np.unique(partition << np.uint64(32) | _prints(hashes), return_counts=True)
-                ends = np.searchsorted(keys, np.arange(1, partitions, dtype=np.uint64) << np.uint64(32))
-                parts = zip(np.split(_prints(keys), ends), np.split(numbers.astype(np.uint32), ends))
-                yield pd.DataFrame([(p, block, k.tobytes(), n.tobytes()) for p, (k, n) in enumerate(parts) if len(k)], columns=["part", "block", "prints", "numbers"])
-
-    def summarised(rows: pd.DataFrame) -> pd.DataFrame:
-        prints = [np.frombuffer(p, np.uint32) for p in rows["prints"]]
-        numbers = [np.frombuffer(n, np.uint32).astype(np.int64) for n in rows["numbers"]]
-        summary = Summary(int(sum(n.sum() for n in numbers)) // least + 1)
-        start, size = 0, 0
-        for end, p in enumerate(prints, 1):
-            size += len(p)
-            if size >= summary.capacity or end == len(prints):
-                summary.merge(prints[start:end], numbers[start:end])
-                start, size = end, 0
+                _, _, parts, keys = zip(*_phrases(lang, vocabulary, _unpacked(words, np.int32), partitions))
+                parts, keys = np.concatenate(parts), np.concatenate(keys)
+                order = np.argsort(keys)
+                parts, keys = parts[order], keys[order]
+                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1]))[: len(keys)])
+                numbers = np.diff(first, append=len(keys)).astype(np.uint32)
+                order = np.argsort(parts[first], kind="stable")
+                parts, keys, numbers = parts[first][order], keys[first][order], numbers[order]
+                starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[: len(parts)])
+                steps = np.diff(keys, prepend=np.uint64(0))
+                steps[starts] = keys[starts]
+                rows = zip(parts[starts].tolist(), np.split(steps, starts[1:]), np.split(numbers, starts[1:]))
+                yield pd.DataFrame([(p, block, _packed(k), _packed(n)) for p, k, n in rows], columns=["part", "block", "steps", "numbers"])
+
+    def counted(part: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+        steps = [_unpacked(s, np.uint64) for s in rows["steps"]]
+        keys = np.concatenate([np.cumsum(s) for s in steps])
+        numbers = np.concatenate([_unpacked(n, np.uint32) for n in rows["numbers"]]).astype(np.int64)
+        summary = Summary(int(numbers.sum()) // least + 1)
+        for start in range(0, len(keys), summary.capacity):
+            end = start + summary.capacity
+            summary.merge([keys[start:end]], [numbers[start:end]])
         kept = summary.reaching(least)
-        found = [(b, p[np.isin(p, kept, assume_unique=True)].tobytes()) for b, p in zip(rows["block"], prints)]
-        return pd.DataFrame([f for f in found if f[1]], columns=["block", "prints"])
+        f, first = np.zeros(len(kept), np.int64), np.full(len(kept), np.iinfo(np.int64).max)
+        if len(kept):
+            places, found = _places(keys, kept)
+            np.add.at(f, places[found], numbers[found])
+            np.minimum.at(first, places[found], np.repeat(rows["block"].to_numpy(), [len(s) for s in steps])[found])
+        frequent = f >= least
+        return pd.DataFrame({"block": first[frequent], "part": part[0], "key": kept[frequent].view(np.int64), "f": f[frequent]})
 
-    hashed = blocks.select("block", "lang", "vocabulary", "words").mapInPandas(dealt, "part int, block long, prints binary, numbers binary")
-    return hashed.groupBy("part").applyInPandas(summarised, "block long, prints binary")
+    hashed = blocks.select("block", "lang", "vocabulary", "words").mapInPandas(dealt, "part int, block long, steps binary, numbers binary")
+    return hashed.groupBy("part").applyInPandas(counted, "block long, part int, key long, f long")
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exact counts of the surviving phrases; the pairs of a block are numbered to tell longer phrases apart."""
-    found: Counter[tuple[str, str]] = Counter()
-
-    def counted() -> pd.DataFrame:
-        rows = pd.DataFrame([(*key, n) for key, n in found.items()], columns=["lang", "phrase", "f"])
-        found.clear()
-        return rows
-
-    for batch in batches:
-        for lang, vocabulary, held, prints in zip(batch["lang"], batch["vocabulary"], batch["words"], batch["prints"]):
-            words, names = np.frombuffer(held, np.int32), ["", "", *vocabulary.decode().split("\n")]
-            wanted = np.unique(np.concatenate([np.frombuffer(p, np.uint32) for p in prints]))
-            single = words.astype(np.int64)
-            pair = np.unique(single[:-1] << 32 | single[1:], return_inverse=True)[1]
-            for length, starts, hashes in _phrases(lang, vocabulary, words):
-                starts = starts[np.isin(_prints(hashes), wanted)]
-                key = single[starts] if length == 1 else pair[starts]
-                if length > 2:
-                    key = key << 32 | (single if length == 3 else pair)[starts + 2]
-                _, first, numbers = np.unique(key, return_index=True, return_counts=True)
-                rows = words[starts[first][:, None] + np.arange(length)].tolist()
-                for row, n in zip(rows, numbers.tolist()):
-                    found[lang, " ".join([names[w] for w in row])] += n
-            if len(found) >= COUNTED:
-                yield counted()
-    yield counted()
+def frequent_phrases(blocks: DataFrame, least: int) -> DataFrame:
+    """All phrases of one to LONGEST words that occur ``least`` times in a language: ``lang``, ``phrase``, ``f``.
 
+    Each is spelled out once, by the first block that holds it.
+    """
+    partitions = _partitions(blocks)
 
-def frequent_phrases(blocks: DataFrame, least: int) -> DataFrame:
-    """All phrases of one to LONGEST words that occur ``least`` times in a language: ``lang``, ``phrase``, ``f``."""
-    wanted = surviving_phrases(blocks, least).groupBy("block").agg(F.collect_list("prints").alias("prints"))
-    counts = blocks.join(wanted, "block").select("lang", "vocabulary", "words", "prints").mapInPandas(_count, "lang string, phrase string, f long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    def spelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, vocabulary, held, parts, keys, f in batch.itertuples(index=False):
+                words, names = _unpacked(held, np.int32), ["", "", *vocabulary.decode().split("\n")]
+                order = np.argsort(keys.view(np.uint64))
+                parts, keys, f = parts[order], keys.view(np.uint64)[order], f[order]
+                for length, starts, dealt, hashes in _phrases(lang, vocabulary, words, partitions):
+                    places, found = _places(hashes, keys)
+                    found &= parts[places] == dealt
+                    places, first = np.unique(places[found], return_index=True)
+                    rows = words[starts[found][first][:, None] + np.arange(length)].tolist()
+                    texts = [" ".join([names[w] for w in row]) for row in rows]
+                    yield pd.DataFrame(list(zip(repeat(lang), texts, f[places].tolist())), columns=["lang", "phrase", "f"])
+
+    found = counted_phrases(blocks, least, partitions).groupBy("block").agg(F.collect_list(F.struct("part", "key", "f")).alias("found"))
+    holders = blocks.join(found, "block").select("lang", "vocabulary", "words", "found.part", "found.key", "found.f")
+    return holders.mapInPandas(spelled, "lang string, phrase string, f long")
 
 
 def _parts(words: str, start: str, length: str) -> F.Column:

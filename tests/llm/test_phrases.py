@@ -66,3 +66,28 @@ def test_summaries_keep_every_frequent_key():
         summary.merge([k], [n])
         assert len(summary.keys) <= summary.capacity
     assert summary.lost < least and set(keys[numbers >= least]) <= set(summary.reaching(least))
+
+
+def _rows_from_python(frame):
+    """The rows that the last Python step of a query gave to Spark, once for each task that made them."""
+    frame.collect()
+    nodes = [frame._jdf.queryExecution().executedPlan()]
+    while nodes[0].nodeName() != "MapInPandas":
+        children = nodes.pop(0).children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return nodes[0].metrics().apply("pythonNumRowsReceived").value()
+
+
+def test_each_phrase_is_spelled_out_once(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PARTITION_MASS", 300)
+    rows = [("en", "one two three four five")] * 40 + [("de", "one two")] * 40
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(8)
+    blocks = table.mapInPandas(phrases._blocks, phrases.BLOCK_SCHEMA).localCheckpoint()
+    assert blocks.count() == 16
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = phrases.frequent_phrases(blocks, 30)
+        assert _rows_from_python(found) == 5 + 4 + 3 + 2 + 3
+        assert {tuple(r) for r in found.collect()} >= {("en", "two three four five", 40), ("de", "two", 40)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
